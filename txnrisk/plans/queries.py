@@ -361,3 +361,37 @@ def amount_range_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     m, _ = _matches(spark, data_dir)
     return q.top_review_queue(m)
+
+
+# ---------------------------------------------------------------- writer jobs
+
+def _job(spark: SparkSession, data_dir: str, label: str):
+    from txnrisk.plans.runner import IntakeJob
+    from txnrisk.session import new_run_dir
+    from txnrisk.sinks.tables import Warehouse
+
+    return IntakeJob(spark, _inputs(spark, data_dir), Warehouse(new_run_dir(spark, label)))
+
+
+def process_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole intake into a fresh warehouse under the shared folder; one row per
+    listed object with its outcome, rows written and destination."""
+    return _job(spark, data_dir, "warehouse").run()
+
+
+def publish_silver_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and score the landing files into a fresh warehouse, then publish every Silver
+    batch to RAW; one row per batch with both counts and the action taken."""
+    job = _job(spark, data_dir, "warehouse")
+    decided = job.decide()
+    job.load_bronze(decided)
+    job.build_silver()
+    return job.publish()
+
+
+def refresh_gold_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the intake into a fresh warehouse and report the row counts of RAW and of the
+    Gold objects after the refresh."""
+    job = _job(spark, data_dir, "warehouse")
+    job.run()
+    return job.gold_counts()
