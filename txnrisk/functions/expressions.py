@@ -35,7 +35,8 @@ def run_key(key: Column, etag: Column) -> Column:
 
 
 def blank_to_null(col: Column) -> Column:
-    return F.when(F.trim(col) == "", F.lit(None)).otherwise(col)
+    """Empty text as null (ledgers write '' where a value is unknown)."""
+    return F.when(col == "", F.lit(None)).otherwise(col)
 
 
 def source_json(cols: Sequence[str] = C.SOURCE_COLUMNS) -> Column:

@@ -63,3 +63,16 @@ def batch_manifest(rows: DataFrame) -> DataFrame:
         "source_file", "row_count", "first_date", "last_date", "fraud_rows",
         F.round(F.col("_total"), 2).cast("decimal(28,2)").alias("total_amount"),
     )
+
+
+# DuckDB SQL over the `landing_rows` table computing the same manifest.
+BATCH_MANIFEST_SQL = """
+SELECT source_file,
+       count(*) AS row_count,
+       min(CAST(TIMESTAMP '2026-08-01 00:00:00' + to_seconds(CAST(trunc(time) AS BIGINT)) AS DATE)) AS first_date,
+       max(CAST(TIMESTAMP '2026-08-01 00:00:00' + to_seconds(CAST(trunc(time) AS BIGINT)) AS DATE)) AS last_date,
+       count(*) FILTER (WHERE class = 1) AS fraud_rows,
+       CAST(round(sum(CAST(amount AS DECIMAL(28,6))), 2) AS DECIMAL(28,2)) AS total_amount
+FROM landing_rows
+GROUP BY source_file
+"""

@@ -312,3 +312,41 @@ def first_rows_per_group(df: DataFrame, partition: list[str], order: list[Column
     in each task before the shuffle (a partial window group limit)."""
     w = Window.partitionBy(*partition).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= n)
+
+
+# DuckDB SQL over `landing_files` and `seen_files`: new objects after 2026-08-05 00:00 UTC.
+NEW_FILES_SQL = """
+WITH listed AS (
+    SELECT object_key, replace(etag, '"', '') AS etag, last_modified, size_bytes
+    FROM landing_files
+    WHERE NOT suffix(object_key, '/')
+)
+SELECT object_key, etag, last_modified, size_bytes,
+       regexp_extract(object_key, '[^/]*$') AS source_file_name,
+       's3_' || left(etag, 12) AS batch_id,
+       CAST(row_number() OVER (ORDER BY last_modified, object_key) AS INTEGER) AS arrival_rank
+FROM listed
+WHERE object_key || ':' || etag NOT IN (SELECT run_key FROM seen_files)
+  AND last_modified > TIMESTAMPTZ '2026-08-05 00:00:00+00'
+"""
+
+# DuckDB SQL: the watcher cursor after one tick started at 2026-08-05 00:00 UTC.
+ADVANCED_CURSOR_SQL = """
+WITH listed AS (
+    SELECT object_key || ':' || replace(etag, '"', '') AS run_key, last_modified, object_key
+    FROM landing_files
+    WHERE NOT suffix(object_key, '/')
+), fresh AS (
+    SELECT * FROM listed WHERE run_key NOT IN (SELECT run_key FROM seen_files)
+), oldest AS (
+    SELECT run_key FROM fresh
+    WHERE last_modified > TIMESTAMPTZ '2026-08-05 00:00:00+00'
+    ORDER BY last_modified, object_key
+    LIMIT 1
+), cursor AS (
+    SELECT run_key FROM seen_files
+    UNION SELECT run_key FROM fresh WHERE last_modified <= TIMESTAMPTZ '2026-08-05 00:00:00+00'
+    UNION SELECT run_key FROM oldest
+)
+SELECT run_key FROM cursor ORDER BY run_key DESC LIMIT 500
+"""

@@ -72,3 +72,52 @@ def unfinished_file_loads(events: DataFrame, files: DataFrame,
     ).filter((F.col("_running") > 0) & (F.col("_ended") == 0))
     listed = listed_objects(files, settings).select("object_key", "source_s3_uri", "batch_id")
     return attempts.join(listed, ["source_s3_uri", "batch_id"]).select("object_key", "batch_id", "started_ts")
+
+
+# DuckDB SQL over `file_ledger`: the current row per file name.
+CURRENT_FILE_STATUS_SQL = """
+WITH ev AS (SELECT DISTINCT * FROM file_ledger),
+per_name AS (
+    SELECT source_file_name, min(started_ts) AS first_started_ts,
+           CAST(count(DISTINCT started_ts) AS INTEGER) AS attempts
+    FROM ev GROUP BY source_file_name
+),
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY source_file_name
+        ORDER BY started_ts DESC, completed_ts DESC NULLS LAST,
+                 CASE status WHEN 'RUNNING' THEN 0 WHEN 'FAILED' THEN 1
+                             WHEN 'DUPLICATE_CONTENT' THEN 2 WHEN 'SUCCESS' THEN 3 ELSE -1 END DESC,
+                 coalesce(pipeline_run_id, '') DESC, coalesce(batch_id, '') DESC,
+                 coalesce(source_s3_uri, '') DESC
+    ) AS rn
+    FROM ev
+)
+SELECT r.source_file_name, r.status, r.batch_id, r.source_s3_uri,
+       nullif(r.source_etag, '') AS source_etag, nullif(r.content_sha256, '') AS content_sha256,
+       r.source_row_count, r.bronze_row_count, p.first_started_ts,
+       CASE WHEN r.status IN ('SUCCESS', 'FAILED') THEN r.completed_ts END AS completed_ts,
+       substring(r.error_message, 1, 4000) AS error_message, p.attempts
+FROM ranked r JOIN per_name p USING (source_file_name)
+WHERE r.rn = 1
+"""
+
+# DuckDB SQL over `file_ledger` and `landing_files`: attempts that never finished.
+UNFINISHED_LOADS_SQL = """
+WITH ev AS (SELECT DISTINCT * FROM file_ledger),
+att AS (
+    SELECT source_s3_uri, batch_id, max(started_ts) FILTER (WHERE status = 'RUNNING') AS started_ts
+    FROM ev
+    GROUP BY source_s3_uri, batch_id
+    HAVING count(*) FILTER (WHERE status = 'RUNNING') > 0
+       AND count(*) FILTER (WHERE status IN ('SUCCESS', 'FAILED', 'DUPLICATE_CONTENT')) = 0
+),
+listed AS (
+    SELECT object_key, 's3://example-card-landing/' || object_key AS uri,
+           's3_' || left(replace(etag, '"', ''), 12) AS batch_id
+    FROM landing_files
+    WHERE NOT suffix(object_key, '/')
+)
+SELECT l.object_key, a.batch_id, a.started_ts
+FROM att a JOIN listed l ON a.source_s3_uri = l.uri AND a.batch_id = l.batch_id
+"""
