@@ -111,17 +111,7 @@ def priority_rank(priority: Column) -> Column:
     return expr.otherwise(len(C.PRIORITIES) + 1)
 
 
-def fold(col: Column) -> Column:
-    """Trim and lower-case, for loose category matching."""
-    return F.lower(F.trim(col))
-
-
 def loose_category(col: Column) -> Column:
     """Upper-case with underscores read as spaces; 'EARLY MORNING' reads as 'MORNING'."""
     up = F.trim(F.regexp_replace(F.upper(col), "_", " "))
     return F.when(up == "EARLY MORNING", F.lit("MORNING")).otherwise(up)
-
-
-def round_half_up_2(amount: Column) -> Column:
-    """Exact 2-place decimal of a sum of 2-place amounts (sum keeps the scale)."""
-    return F.round(amount, 2)

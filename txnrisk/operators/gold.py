@@ -166,3 +166,53 @@ def top_risk_time_cells(risk_time: DataFrame, n: int = 100) -> DataFrame:
         "time_segment", "time_window", "amount_range", "review_priority", "transaction_count",
         "transaction_amount", F.row_number().over(Window.orderBy(*order)).alias("position"),
     )
+
+
+# DuckDB SQL over the published rows (a `raw_transactions` view): the daily summary.
+FRAUD_DAILY_SUMMARY_SQL = """
+SELECT transaction_date,
+       count(*) AS transaction_count,
+       sum(amount) AS transaction_amount,
+       round(avg(CAST(amount AS DOUBLE)), 6) AS average_transaction_amount,
+       min(amount) AS minimum_transaction_amount,
+       max(amount) AS maximum_transaction_amount,
+       count(*) FILTER (WHERE fraud_label = 'Fraud') AS historical_fraud_count,
+       count(*) FILTER (WHERE fraud_label = 'Legitimate') AS historical_legitimate_count,
+       round(100.0 * count(*) FILTER (WHERE fraud_label = 'Fraud') / count(*), 2) AS historical_fraud_percentage,
+       count(*) FILTER (WHERE review_priority = 'High') AS high_review_priority_count,
+       count(*) FILTER (WHERE review_priority = 'Medium') AS medium_review_priority_count,
+       count(*) FILTER (WHERE review_priority = 'Low') AS low_review_priority_count,
+       count(*) FILTER (WHERE rapid_repeat_flag) AS rapid_repeat_count
+FROM raw_transactions
+GROUP BY transaction_date
+"""
+
+# DuckDB SQL over `raw_transactions`: the amount-bucket summary.
+AMOUNT_BUCKET_SUMMARY_SQL = """
+SELECT amount_bucket AS amount_range,
+       count(*) AS transaction_count,
+       sum(amount) AS transaction_amount,
+       round(avg(CAST(amount AS DOUBLE)), 6) AS average_transaction_amount,
+       count(*) FILTER (WHERE fraud_label = 'Fraud') AS historical_fraud_count,
+       count(*) FILTER (WHERE review_priority = 'High') AS high_review_priority_count,
+       count(*) FILTER (WHERE review_priority = 'Medium') AS medium_review_priority_count,
+       count(*) FILTER (WHERE review_priority = 'Low') AS low_review_priority_count,
+       count(*) FILTER (WHERE rapid_repeat_flag) AS rapid_repeat_count
+FROM raw_transactions
+GROUP BY amount_bucket
+"""
+
+# DuckDB SQL over `raw_transactions`: the risk-time cube.
+RISK_TIME_DASHBOARD_SQL = """
+SELECT time_of_day AS time_segment, time_band AS time_window, amount_bucket AS amount_range, review_priority,
+       count(*) AS transaction_count,
+       sum(amount) AS transaction_amount,
+       round(avg(CAST(amount AS DOUBLE)), 6) AS average_transaction_amount,
+       count(*) FILTER (WHERE rapid_repeat_flag) AS rapid_repeat_count,
+       count(*) FILTER (WHERE repeated_anonymized_pattern_flag) AS repeated_pattern_count,
+       count(*) FILTER (WHERE fraud_label = 'Fraud') AS historical_fraud_count,
+       avg(amount_z_score) AS average_amount_z_score,
+       avg(amount_percentile) AS average_amount_percentile
+FROM raw_transactions
+GROUP BY ALL
+"""

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk import config as C
@@ -72,7 +72,7 @@ def advance_seen_cursor(files: DataFrame, seen: DataFrame, start_after: datetime
     return cursor.orderBy(F.col("run_key").desc()).limit(keep)
 
 
-def _header_names(first_line: Column) -> Column:
+def header_names(first_line: Column) -> Column:
     """Header names after removing a leading byte-order mark and a trailing carriage
     return, each trimmed of spaces and one pair of enclosing double quotes."""
     line = F.regexp_replace(F.regexp_replace(first_line, "^﻿", ""), "\r$", "")
@@ -91,7 +91,7 @@ def check_schema_contract(headers: DataFrame, rows: DataFrame) -> DataFrame:
     with_rows = rows.select(F.col("source_file").alias("object_key")).distinct().withColumn(
         "has_rows", F.lit(True)
     )
-    names = _header_names(F.col("first_line"))
+    names = header_names(F.col("first_line"))
     lowered = F.transform(F.col("_names"), lambda x: F.lower(x))
     req_l = F.array(*[F.lit(n) for n in required_lower])
     missing = F.filter(required, lambda r: ~F.array_contains(F.col("_lower"), F.lower(r)))
@@ -158,6 +158,13 @@ def content_fingerprints(rows: DataFrame) -> DataFrame:
     )
 
 
+def rows_of(rows: DataFrame, objects: DataFrame) -> DataFrame:
+    """Data rows of the given objects only (a semi join on the object key), so a decision
+    reads just the files it is about, not every row ever landed."""
+    keys = objects.select(F.col("object_key").alias("source_file"))
+    return rows.join(keys, "source_file", "left_semi")
+
+
 def _earliest_by(df: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Per group of `keys`, the earliest object (last_modified, then key)."""
     return df.groupBy(*keys).agg(
@@ -188,7 +195,7 @@ def detect_duplicate_files(candidates: DataFrame, headers: DataFrame, rows: Data
     content = (
         candidates.select("object_key", "etag", "last_modified")
         .join(headers.select("object_key", "first_line"), "object_key", "left")
-        .join(content_fingerprints(rows), "object_key", "left")
+        .join(content_fingerprints(rows_of(rows, candidates)), "object_key", "left")
         .select(
             "object_key", "etag", "last_modified",
             F.coalesce("first_line", F.lit("\u0000null")).alias("_line"),
@@ -231,7 +238,7 @@ def file_decisions(candidates: DataFrame, headers: DataFrame, rows: DataFrame,
     duplicate match and the header check that led to it."""
     dups = detect_duplicate_files(candidates, headers, rows, ledger)
     checks = check_schema_contract(headers.join(candidates.select("object_key"), "object_key", "left_semi"),
-                                   rows)
+                                   rows_of(rows, candidates))
     out = candidates.join(dups, "object_key", "left").join(checks, "object_key", "left")
     outcome = (
         F.when(F.col("is_duplicate"), F.lit(C.OUTCOME_DUPLICATE))
@@ -306,14 +313,6 @@ def arrival_order(df: DataFrame) -> DataFrame:
     return _arrival_rank(df)
 
 
-def first_rows_per_group(df: DataFrame, partition: list[str], order: list[Column], n: int,
-                         name: str = "position") -> DataFrame:
-    """Top `n` rows per group with their position; Spark keeps at most `n` rows per group
-    in each task before the shuffle (a partial window group limit)."""
-    w = Window.partitionBy(*partition).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= n)
-
-
 # DuckDB SQL over `landing_files` and `seen_files`: new objects after 2026-08-05 00:00 UTC.
 NEW_FILES_SQL = """
 WITH listed AS (

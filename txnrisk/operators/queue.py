@@ -11,6 +11,7 @@ No request is compared with every queue row.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -27,9 +28,8 @@ CATEGORY_DOMAINS: tuple[tuple[str, str, tuple[str, ...]], ...] = (
     ("time_windows", "time_window", C.TIME_BANDS),
     ("amount_ranges", "amount_range", C.AMOUNT_BUCKETS),
 )
-MAX_COMBOS_PER_REQUEST = 1
-for _, _, _dom in CATEGORY_DOMAINS:
-    MAX_COMBOS_PER_REQUEST *= len(_dom)
+# Most category combinations one saved filter can accept.
+MAX_COMBOS_PER_REQUEST = math.prod(len(domain) for _, _, domain in CATEGORY_DOMAINS)
 
 DISPLAY_COLUMNS: tuple[str, ...] = (
     "review_priority", "review_transaction_id", "transaction_time", "transaction_amount", "amount_range",

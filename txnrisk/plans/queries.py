@@ -19,6 +19,7 @@ from txnrisk.operators import approx, gold, landing, ledger, quality
 from txnrisk.operators import bronze as bronze_ops
 from txnrisk.operators import queue as q
 from txnrisk.operators import silver as silver_ops
+from txnrisk.operators.ordering import first_rows_per_group
 from txnrisk.plans.flow import IntakeFlow
 from txnrisk.session import configure
 from txnrisk.sources.tables import LandingInputs, read_table
@@ -181,7 +182,7 @@ def top_silver_candidates(spark: SparkSession, data_dir: str, n: int = 100) -> D
 
     order = [priority_rank(F.col("review_priority")).asc(), F.col("rapid_repeat_flag").desc(),
              F.col("amount").desc(), F.col("transaction_timestamp").desc(), F.col("transaction_id").asc()]
-    top = landing.first_rows_per_group(_flow(spark, data_dir).silver, B, order, n)
+    top = first_rows_per_group(_flow(spark, data_dir).silver, B, order, n)
     return top.select(
         *B, F.col("position").cast("int").alias("position"), "transaction_id", "transaction_timestamp",
         "amount", "amount_bucket", "time_of_day", "time_band", "rapid_repeat_flag", "review_score",
