@@ -2,8 +2,8 @@
 rows, RAW (equal to Silver on a fresh target) and the Gold objects.
 
 The writer jobs in `txnrisk.plans.runner` persist the same frames with idempotent
-sinks. Here, when `staged` is set, the two layers every report builds on (the run's file
-decisions and the Silver rows) are written once to the shared folder and read back, so
+sinks. Here, when `staged` is set, the layers every report builds on (the run's file
+decisions, the flagged distinct records and the Silver rows) are written once to the shared folder and read back, so
 later plans start from files. The batch key is data, so one plan scores any number of
 files with per-file semantics."""
 
@@ -50,7 +50,9 @@ class IntakeFlow:
 
     @cached_property
     def flagged(self) -> DataFrame:
-        return silver_ops.flagged_records(self.bronze)
+        """Distinct records with validation flags, written once: Silver's feature branches
+        and the quarantine all read it, each scanning only the columns it needs."""
+        return self._stage(silver_ops.flagged_records(self.bronze), "flagged")
 
     @cached_property
     def silver(self) -> DataFrame:

@@ -175,7 +175,7 @@ class IntakeJob:
             F.lit(None).cast("string").alias("error_message"), F.lit("silver.transactions").alias("target_table"),
         )
         T.write_events(running, wh.silver_ledger, self.run_part, "1_running")
-        flagged = silver_ops.flagged_records(bronze)
+        flagged = stage(self.spark, silver_ops.flagged_records(bronze), "flagged")
         silver = silver_ops.silver_from_flagged(flagged, self.risk_settings)
         T.overwrite_partitions(silver, wh.silver, T.BRONZE_PARTITIONS)
         T.overwrite_partitions(silver_ops.quarantine_invalid_rows(flagged), wh.quarantine, T.BRONZE_PARTITIONS)
