@@ -91,3 +91,21 @@ def test_invalid_and_blank_search(spark):
        "id_search string, row_limit int")
     got = sorted(r.request_id for r in q.match_requests(spark, queue, requests).collect())
     assert got == [2, 3]
+
+
+def test_queue_export_csv(spark, tmp_path):
+    from txnrisk.sinks.export import QUEUE_EXPORT_HEADINGS, export_csv
+
+    # Made-up queue rows for the test.
+    df = spark.createDataFrame(
+        [("High", "txn_1", None, "12.50"), ("Low", "txn_2", "Night", None)],
+        "review_priority string, review_transaction_id string, time_segment string, transaction_amount string",
+    )
+    heads = [h for h in QUEUE_EXPORT_HEADINGS if h[0] in df.columns]
+    out = str(tmp_path / "export")
+    export_csv(df, out, heads, quote_all=True, line_sep="\r\n", single_file=True)
+    part = [p for p in os.listdir(out) if p.endswith(".csv")][0]
+    text = open(os.path.join(out, part), newline="").read()
+    lines = text.split("\r\n")
+    assert lines[0] == '"Review Priority","Transaction ID","Transaction Amount","Time Segment"'
+    assert lines[1] == '"High","txn_1","12.50",'

@@ -14,3 +14,16 @@ def broadcast_if_bounded(small: DataFrame, max_rows: int) -> DataFrame:
     skew splitting)."""
     n = small.count()
     return F.broadcast(small) if n <= max_rows else small
+
+
+def committed_batches(bronze: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Bronze rows of batches with a SUCCESS file-ledger event on (object URI, batch id):
+    readers only see batches whose load finished."""
+    done = ledger.filter(F.col("status") == "SUCCESS").select("source_s3_uri", "batch_id").distinct()
+    return bronze.join(done, ["source_s3_uri", "batch_id"], "left_semi")
+
+
+def unprocessed_batches(incoming: DataFrame, existing: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of `incoming` whose batch key is absent from `existing`: all or nothing per
+    batch, which makes appends idempotent."""
+    return incoming.join(existing.select(*keys).distinct(), keys, "left_anti")

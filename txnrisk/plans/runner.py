@@ -23,6 +23,7 @@ from txnrisk.operators import gold as gold_ops
 from txnrisk.operators import landing
 from txnrisk.operators import quality
 from txnrisk.operators import silver as silver_ops
+from txnrisk.operators.joins import committed_batches, unprocessed_batches
 from txnrisk.session import configure
 from txnrisk.sinks import tables as T
 from txnrisk.sinks.staging import stage
@@ -151,17 +152,10 @@ class IntakeJob:
             return self.spark.createDataFrame([], "batch_id string, source_file string, silver_rows bigint")
         s = self.landing_settings
         clock = s.run_clock
-        committed = (
-            self.own_file_ledger().filter(F.col("status") == C.STATUS_SUCCESS)
-            .select("source_s3_uri", "batch_id").distinct()
-        )
         done = self.silver_ledger().filter(F.col("status") == C.STATUS_SUCCESS).select(
-            "batch_id", F.col("source_file_name").alias("source_file")).distinct()
-        bronze = (
-            self.spark.read.parquet(wh.bronze)
-            .join(committed, ["source_s3_uri", "batch_id"], "left_semi")
-            .join(done, B, "left_anti")
-        )
+            "batch_id", F.col("source_file_name").alias("source_file"))
+        bronze = unprocessed_batches(
+            committed_batches(self.spark.read.parquet(wh.bronze), self.own_file_ledger()), done, B)
         ledger = stage(self.spark, silver_ops.silver_batch_ledger(bronze), "silver-ledger")
         base = ledger.select(
             F.col("source_file").alias("source_file_name"), "source_s3_uri", "batch_id",
