@@ -33,7 +33,7 @@ def test_header_contract(spark):
     reordered = ",".join(reversed(C.SOURCE_NAMES))
     quoted = ",".join(f' "{n.upper()}" ' for n in C.SOURCE_NAMES)
     heads = headers_df(spark, [
-        ("ok.csv", "﻿" + REQUIRED + "\r"),
+        ("ok.csv", "\ufeff" + REQUIRED + "\r"),
         ("reordered.csv", reordered),
         ("quoted.csv", quoted),
         ("partial.csv", "Time,Amount"),

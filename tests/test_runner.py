@@ -36,3 +36,34 @@ def test_run_then_rerun(spark, data_dir):
     assert (spark.read.parquet(wh.bronze).count(), spark.read.parquet(wh.silver).count(),
             spark.read.parquet(wh.raw).count()) == counts
     assert {r.action for r in second.publish().collect()} == {"SKIPPED"}
+
+
+def test_dedupe_loader_refuses_loaded_names(spark, data_dir):
+    from dataclasses import replace
+    from datetime import timedelta
+
+    from txnrisk import config as C
+    from txnrisk.plans.dedupe_loader import run_dedupe_load
+
+    d = os.path.join(data_dir, "sf0.001")
+    wh = Warehouse(new_run_dir(spark, "test-dedupe"))
+    inputs = LandingInputs.load(spark, d)
+    status = {r.source_file_name: r for r in run_dedupe_load(spark, inputs, wh, "run-1").collect()}
+    bronze = spark.read.parquet(wh.bronze)
+    n = bronze.count()
+    assert n > 0 and n == bronze.dropDuplicates().count()
+    loaded = [r for r in status.values() if r.status == "SUCCESS" and r.bronze_row_count is not None]
+    assert loaded and all(r.bronze_row_count <= r.source_row_count for r in loaded)
+
+    # The same object listed again under a new ETag: a new candidate whose name already succeeded.
+    name = loaded[0].source_file_name
+    key = loaded[0].source_s3_uri.split("s3://example-card-landing/", 1)[1]
+    files = inputs.files.withColumn(
+        "etag", F.when(F.col("object_key") == key, F.lit('"ffff0000ffff0000"')).otherwise(F.col("etag")))
+    later = replace(C.DEFAULT_LANDING, run_clock=C.DEFAULT_LANDING.run_clock + timedelta(days=1))
+    again = {r.source_file_name: r for r in run_dedupe_load(
+        spark, LandingInputs(files, inputs.headers, inputs.rows, inputs.ledger, inputs.seen), wh, "run-2",
+        later).collect()}
+    assert spark.read.parquet(wh.bronze).count() == n
+    assert again[name].status == "FAILED"
+    assert "already loaded" in again[name].error_message

@@ -75,7 +75,7 @@ def advance_seen_cursor(files: DataFrame, seen: DataFrame, start_after: datetime
 def header_names(first_line: Column) -> Column:
     """Header names after removing a leading byte-order mark and a trailing carriage
     return, each trimmed of spaces and one pair of enclosing double quotes."""
-    line = F.regexp_replace(F.regexp_replace(first_line, "^﻿", ""), "\r$", "")
+    line = F.regexp_replace(F.regexp_replace(first_line, "^\ufeff", ""), "\r$", "")
 
     def clean(x: Column) -> Column:
         return F.trim(F.regexp_replace(F.trim(x), '^"(.*)"$', "$1"))
