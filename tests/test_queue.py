@@ -108,4 +108,4 @@ def test_queue_export_csv(spark, tmp_path):
     text = open(os.path.join(out, part), newline="").read()
     lines = text.split("\r\n")
     assert lines[0] == '"Review Priority","Transaction ID","Transaction Amount","Time Segment"'
-    assert lines[1] == '"High","txn_1","12.50",'
+    assert lines[1] == '"High","txn_1","12.50",""'
