@@ -133,3 +133,27 @@ def test_features_match_plain_windows(spark, data_dir):
     )
     assert brute.filter("rapid_repeat_flag").count() > 0
     assert bad.count() == 0
+
+
+def test_hot_second_matches_plain_windows(spark):
+    # A burst of 600 rows in one second (split across id-prefix segments), neighbours within
+    # and beyond the repeat window, and rows either side of a bucket edge.
+    rows = []
+    for i in range(600):
+        rows.append({"time": 1000.0, "amount": [5.0, 5.0, 7.0][i % 3], "feature_seed": i})
+    for t, a in [(995.0, 5.0), (1010.0, 7.0), (1011.0, 7.0), (1079.0, 9.0), (1081.0, 9.0), (1300.0, 9.0)]:
+        rows.append({"time": t, "amount": a, "feature_seed": 1})
+    silver = S.pattern_key(S.silver_transactions(bronze_rows(spark, rows)))
+    order = Window.partitionBy("batch_id", "source_file").orderBy("time", "transaction_id")
+    brute = (
+        silver.withColumn("pt", F.lag("time").over(order)).withColumn("pa", F.lag("amount").over(order))
+        .withColumn("r2", F.coalesce(F.col("pt").isNotNull() & (F.col("time") - F.col("pt") <= 10)
+                                     & (F.col("pa") == F.col("amount")), F.lit(False)))
+        .withColumn("c2", F.count(F.lit(1)).over(
+            Window.partitionBy("batch_id", "source_file", "pattern_key").orderBy("time").rangeBetween(-300, 0)))
+    )
+    assert brute.count() == silver.count()
+    bad = brute.filter((F.col("r2") != F.col("rapid_repeat_flag"))
+                       | ((F.col("c2") > 1) != F.col("repeated_anonymized_pattern_flag")))
+    assert brute.filter("rapid_repeat_flag").count() > 100
+    assert bad.count() == 0

@@ -252,18 +252,22 @@ def listing_outcomes(files: DataFrame, seen: DataFrame, ledger: DataFrame, heade
                      rows: DataFrame, settings: C.LandingSettings = C.DEFAULT_LANDING) -> DataFrame:
     """One row per listed object (not a folder marker) with what the run does with it:
     SEEN, ALREADY_LOADED, DUPLICATE, VALIDATION_FAILED or LOADED."""
-    listed = listed_objects(files, settings)
     seen_keys = seen.select("run_key").distinct().withColumn("_seen", F.lit(True))
     done = (
         successful_loads(ledger).select("source_s3_uri", "batch_id").distinct()
         .withColumn("_done", F.lit(True))
     )
-    candidates = landing_candidates(files, seen, ledger, settings)
+    base = (
+        listed_objects(files, settings)
+        .join(seen_keys, "run_key", "left")
+        .join(done, ["source_s3_uri", "batch_id"], "left")
+    )
+    # Candidates come from the same flagged listing, so the plan builds it once.
+    candidates = base.filter(F.col("_seen").isNull() & F.col("_done").isNull()).drop("_seen", "_done")
     decided = file_decisions(candidates, headers, rows, ledger).select(
         "object_key", "outcome", "matched_by", "duplicate_of", "ledger_sha256",
         "missing_columns", "unexpected_columns", "has_rows",
     )
-    base = listed.join(seen_keys, "run_key", "left").join(done, ["source_s3_uri", "batch_id"], "left")
     outcome = (
         F.when(F.col("_seen"), F.lit(C.OUTCOME_SEEN))
         .when(F.col("_done"), F.lit(C.OUTCOME_ALREADY_LOADED))
