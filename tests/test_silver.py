@@ -157,3 +157,12 @@ def test_hot_second_matches_plain_windows(spark):
                        | ((F.col("c2") > 1) != F.col("repeated_anonymized_pattern_flag")))
     assert brute.filter("rapid_repeat_flag").count() > 100
     assert bad.count() == 0
+
+
+def test_quarantine_summary_counts_reasons(spark):
+    from txnrisk.operators.quality import quarantine_summary
+
+    rows = [{"time": 1.0, "amount": -2.0}, {"time": 2.0, "amount": -3.0}, {"time": 3.0, "amount": 4.0, "class": 5}]
+    out = {r.validation_reason: r.record_count for r in
+           quarantine_summary(S.flagged_records(bronze_rows(spark, rows))).collect()}
+    assert out == {"NEGATIVE_AMOUNT": 2, "INVALID_CLASS_VALUE": 1}

@@ -116,3 +116,10 @@ def reconcile_gold_totals(raw: DataFrame, daily: DataFrame) -> DataFrame:
         "check_status",
         _status((F.col("raw_count") == F.col("daily_count")) & (F.col("raw_amount") == F.col("daily_amount"))),
     )
+
+
+def quarantine_summary(flagged: DataFrame) -> DataFrame:
+    """Per batch and validation reason: quarantined records, for watching senders' data
+    quality."""
+    return flagged.filter(F.col("validation_status") == "INVALID").groupBy(*B, "validation_reason").agg(
+        F.count(F.lit(1)).alias("record_count"))

@@ -143,6 +143,10 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_ops.quarantine_invalid_rows(_flow(spark, data_dir).flagged)
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quarantine_summary(_flow(spark, data_dir).flagged)
+
+
 def silver_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _flow(spark, data_dir).silver.select(
         *B, "transaction_id", "transaction_timestamp", "transaction_date", "transaction_hour", "time_of_day",
