@@ -15,13 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk import config as C
+from txnrisk.functions.expressions import priority_rank
 from txnrisk.operators import approx, gold, landing, ledger, quality
 from txnrisk.operators import bronze as bronze_ops
 from txnrisk.operators import queue as q
 from txnrisk.operators import silver as silver_ops
 from txnrisk.operators.ordering import first_rows_per_group
+from txnrisk.plans.dedupe_loader import dedupe_bronze_rows
 from txnrisk.plans.flow import IntakeFlow
-from txnrisk.session import configure
+from txnrisk.plans.runner import IntakeJob
+from txnrisk.session import configure, new_run_dir
+from txnrisk.sinks.tables import Warehouse
 from txnrisk.sources.tables import LandingInputs, read_table
 
 B = list(C.BATCH_KEY)
@@ -104,8 +108,6 @@ def ingest_bronze_with_dedupe(spark: SparkSession, data_dir: str,
                               run_id: str = "bronze_run_20261001T000000Z") -> DataFrame:
     """Second loader: exact duplicate lines dropped per file, one run id for the whole run,
     and files whose name already loaded successfully refused."""
-    from txnrisk.plans.dedupe_loader import dedupe_bronze_rows
-
     i = _inputs(spark, data_dir)
     return dedupe_bronze_rows(i, run_id)
 
@@ -182,8 +184,6 @@ def approx_amount_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_silver_candidates(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
-    from txnrisk.functions.expressions import priority_rank
-
     order = [priority_rank(F.col("review_priority")).asc(), F.col("rapid_repeat_flag").desc(),
              F.col("amount").desc(), F.col("transaction_timestamp").desc(), F.col("transaction_id").asc()]
     top = first_rows_per_group(_flow(spark, data_dir).silver, B, order, n)
@@ -370,11 +370,7 @@ def top_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- writer jobs
 
-def _job(spark: SparkSession, data_dir: str, label: str):
-    from txnrisk.plans.runner import IntakeJob
-    from txnrisk.session import new_run_dir
-    from txnrisk.sinks.tables import Warehouse
-
+def _job(spark: SparkSession, data_dir: str, label: str) -> IntakeJob:
     return IntakeJob(spark, _inputs(spark, data_dir), Warehouse(new_run_dir(spark, label)))
 
 
