@@ -5,6 +5,7 @@ from datetime import timezone
 from decimal import Decimal
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -13,6 +14,7 @@ from txnrisk.plans import queries as Q
 
 CASES = [
     ("batch_manifest", Q.batch_manifest, bronze.BATCH_MANIFEST_SQL),
+    ("check_schema_contract", Q.check_schema_contract, landing.CHECK_SCHEMA_CONTRACT_SQL),
     ("discover_new_files", Q.discover_new_files, landing.NEW_FILES_SQL),
     ("advance_seen_cursor", Q.advance_seen_cursor, landing.ADVANCED_CURSOR_SQL),
     ("current_file_status", Q.current_file_status, ledger.CURRENT_FILE_STATUS_SQL),
@@ -21,6 +23,8 @@ CASES = [
 
 
 def _value(v):
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return "|".join(str(x) for x in v)
     if v is None or (isinstance(v, float) and v != v):
         return None
     if isinstance(v, (int, float, Decimal)) and not isinstance(v, bool):

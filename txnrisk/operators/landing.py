@@ -353,3 +353,37 @@ WITH listed AS (
 )
 SELECT run_key FROM cursor ORDER BY run_key DESC LIMIT 500
 """
+
+# DuckDB SQL over `file_headers` and `landing_rows`: the header contract of every object.
+CHECK_SCHEMA_CONTRACT_SQL = r"""
+WITH h AS (
+    SELECT object_key, first_line,
+           list_transform(
+               string_split(regexp_replace(regexp_replace(first_line, '^\x{FEFF}', ''), '\r$', ''), ','),
+               lambda x: trim(regexp_replace(trim(x), '^"(.*)"$', '\1'))) AS names
+    FROM file_headers
+),
+req AS (
+    SELECT ['Time', 'V1', 'V2', 'V3', 'V4', 'V5', 'V6', 'V7', 'V8', 'V9', 'V10', 'V11', 'V12', 'V13', 'V14',
+            'V15', 'V16', 'V17', 'V18', 'V19', 'V20', 'V21', 'V22', 'V23', 'V24', 'V25', 'V26', 'V27', 'V28',
+            'Amount', 'Class'] AS r
+),
+with_rows AS (SELECT DISTINCT source_file FROM landing_rows),
+checked AS (
+    SELECT h.object_key,
+           CASE WHEN h.first_line IS NULL THEN req.r
+                ELSE list_filter(req.r, lambda c: NOT list_contains(list_transform(h.names, lambda x: lower(x)), lower(c)))
+           END AS missing_columns,
+           CASE WHEN h.first_line IS NULL THEN CAST([] AS VARCHAR[])
+                ELSE list_filter(h.names, lambda x, i:
+                        NOT list_contains(list_transform(req.r, lambda y: lower(y)), lower(x))
+                        OR list_contains(list_transform(h.names[1:i - 1], lambda y: lower(y)), lower(x)))
+           END AS unexpected_columns,
+           w.source_file IS NOT NULL AS has_rows
+    FROM h CROSS JOIN req LEFT JOIN with_rows w ON w.source_file = h.object_key
+)
+SELECT object_key, missing_columns, unexpected_columns, has_rows,
+       CASE WHEN len(missing_columns) = 0 AND len(unexpected_columns) = 0 AND has_rows THEN 'ACCEPT' ELSE 'REJECT' END
+           AS verdict
+FROM checked
+"""
