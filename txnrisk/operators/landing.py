@@ -387,3 +387,60 @@ SELECT object_key, missing_columns, unexpected_columns, has_rows,
            AS verdict
 FROM checked
 """
+
+# DuckDB SQL over the intake tables: duplicate decisions of the run's candidates, comparing
+# files by their exact sorted row texts (the Spark operator uses order-free hash sums).
+_ROW_TEXT = "concat_ws('|', " + ", ".join(f"coalesce(CAST({c} AS VARCHAR), '~')" for c in C.SOURCE_COLUMNS) + ")"
+DUPLICATE_FILES_SQL = """
+WITH listed AS (
+    SELECT object_key, replace(etag, '"', '') AS etag, last_modified,
+           's3://example-card-landing/' || object_key AS uri,
+           's3_' || left(replace(etag, '"', ''), 12) AS batch_id,
+           object_key || ':' || replace(etag, '"', '') AS run_key
+    FROM landing_files
+    WHERE NOT suffix(object_key, '/')
+),
+succ AS (SELECT * FROM file_ledger WHERE status = 'SUCCESS'),
+cand AS (
+    SELECT l.* FROM listed l
+    WHERE l.run_key NOT IN (SELECT run_key FROM seen_files)
+      AND NOT EXISTS (SELECT 1 FROM succ s WHERE s.source_s3_uri = l.uri AND s.batch_id = l.batch_id)
+),
+sigs AS (
+    SELECT source_file, list_sort(list({row_text})) AS sig FROM landing_rows GROUP BY source_file
+),
+content AS (
+    SELECT c.object_key, c.etag, c.last_modified, coalesce(h.first_line, '~null') AS line,
+           coalesce(s.sig, CAST([] AS VARCHAR[])) AS sig
+    FROM cand c
+    LEFT JOIN file_headers h ON h.object_key = c.object_key
+    LEFT JOIN sigs s ON s.source_file = c.object_key
+),
+latest AS (
+    SELECT etag, arg_max(uri, completed_ts) AS ledger_uri, arg_max(coalesce(sha, '~'), completed_ts) AS sha
+    FROM (SELECT replace(source_etag, '"', '') AS etag, source_s3_uri AS uri, completed_ts,
+                 nullif(content_sha256, '') AS sha
+          FROM succ WHERE coalesce(source_etag, '') <> '')
+    GROUP BY etag
+),
+matched AS (
+    SELECT c.object_key, l.ledger_uri, nullif(l.sha, '~') AS ledger_sha256,
+           (SELECT e.object_key FROM content e
+            WHERE e.etag = c.etag
+              AND (e.last_modified < c.last_modified OR (e.last_modified = c.last_modified AND e.object_key < c.object_key))
+            ORDER BY e.last_modified, e.object_key LIMIT 1) AS etag_first,
+           (SELECT e.object_key FROM content e
+            WHERE e.line = c.line AND e.sig = c.sig
+              AND (e.last_modified < c.last_modified OR (e.last_modified = c.last_modified AND e.object_key < c.object_key))
+            ORDER BY e.last_modified, e.object_key LIMIT 1) AS content_first
+    FROM content c LEFT JOIN latest l ON l.etag = c.etag
+)
+SELECT object_key,
+       (ledger_uri IS NOT NULL OR etag_first IS NOT NULL OR content_first IS NOT NULL) AS is_duplicate,
+       CASE WHEN ledger_uri IS NOT NULL THEN 'LEDGER_ETAG' WHEN etag_first IS NOT NULL THEN 'ETAG'
+            WHEN content_first IS NOT NULL THEN 'CONTENT' END AS matched_by,
+       CASE WHEN ledger_uri IS NOT NULL THEN ledger_uri WHEN etag_first IS NOT NULL THEN etag_first
+            ELSE content_first END AS duplicate_of,
+       ledger_sha256
+FROM matched
+""".format(row_text=_ROW_TEXT)
