@@ -16,6 +16,7 @@ CASES = [
     ("batch_manifest", Q.batch_manifest, bronze.BATCH_MANIFEST_SQL),
     ("check_schema_contract", Q.check_schema_contract, landing.CHECK_SCHEMA_CONTRACT_SQL),
     ("detect_duplicate_files", Q.detect_duplicate_files, landing.DUPLICATE_FILES_SQL),
+    ("route_processed_files", Q.route_processed_files, landing.ROUTED_FILES_SQL),
     ("discover_new_files", Q.discover_new_files, landing.NEW_FILES_SQL),
     ("advance_seen_cursor", Q.advance_seen_cursor, landing.ADVANCED_CURSOR_SQL),
     ("current_file_status", Q.current_file_status, ledger.CURRENT_FILE_STATUS_SQL),

@@ -444,3 +444,32 @@ SELECT object_key,
        ledger_sha256
 FROM matched
 """.format(row_text=_ROW_TEXT)
+
+# DuckDB SQL: outcome and destination of every file a run handles, from the two statements above.
+ROUTED_FILES_SQL = f"""
+WITH dup AS ({DUPLICATE_FILES_SQL}),
+hdr AS ({CHECK_SCHEMA_CONTRACT_SQL}),
+listed AS (
+    SELECT object_key,
+           object_key || ':' || replace(etag, '"', '') IN (SELECT run_key FROM seen_files) AS is_seen,
+           EXISTS (SELECT 1 FROM file_ledger s
+                   WHERE s.status = 'SUCCESS' AND s.source_s3_uri = 's3://example-card-landing/' || object_key
+                     AND s.batch_id = 's3_' || left(replace(etag, '"', ''), 12)) AS is_done
+    FROM landing_files
+    WHERE NOT suffix(object_key, '/')
+),
+outcomes AS (
+    SELECT l.object_key,
+           CASE WHEN l.is_seen THEN 'SEEN' WHEN l.is_done THEN 'ALREADY_LOADED'
+                WHEN d.is_duplicate THEN 'DUPLICATE' WHEN h.verdict = 'ACCEPT' THEN 'LOADED'
+                ELSE 'VALIDATION_FAILED' END AS outcome
+    FROM listed l LEFT JOIN dup d ON d.object_key = l.object_key LEFT JOIN hdr h ON h.object_key = l.object_key
+)
+SELECT object_key, outcome,
+       CASE WHEN starts_with(object_key, 'landing/') THEN
+           CASE outcome WHEN 'LOADED' THEN 'archive/' WHEN 'DUPLICATE' THEN 'reject/duplicates/'
+                        ELSE 'reject/validation_failed/' END || substr(object_key, 9)
+       END AS destination_key
+FROM outcomes
+WHERE outcome IN ('LOADED', 'DUPLICATE', 'VALIDATION_FAILED')
+"""
