@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
 from typing import Any
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+_EDGES = re.compile(r"^[\W_]+|[\W_]+$")
+
+
+def plain(word: str) -> str:
+    """A word in lower case without marks around it."""
+    return word.lower() if word.isalpha() else _EDGES.sub("", word).lower()
+
+
 class PieceCache(dict):
     """Results by text piece, computed on first use and bounded in number.
 
@@ -59,3 +69,38 @@ class PieceCache(dict):
             self.clear()
         self[piece] = value
         return value
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, training: Column, per_class: int) -> DataFrame:
+    """(text, label) of up to `per_class` labelled documents of each class, to fit a classifier on.
+
+    `training` says which labelled rows may be learned from. Rows are taken in the order of a
+    hash of their id, so the sample is the same in every run. It is small enough to broadcast.
+    """
+    known = labels.where(training).select("doc_id", F.col(label).cast("int").alias("label"))
+    order = F.xxhash64("doc_id")
+    picked = [known.where(F.col("label") == value).orderBy(order, "doc_id").limit(per_class) for value in (0, 1)]
+    sample = picked[0].unionByName(picked[1]).distinct()
+    return id_and_text(docs).join(F.broadcast(sample), "doc_id").select("text", "label")
+
+
+def class_counts(labels: DataFrame, label: str, training: Column) -> tuple[int, int]:
+    """Numbers of labelled training rows of class 0 and 1."""
+    rows = labels.where(training).groupBy(F.col(label).cast("int").alias("label")).count().collect()
+    found = {r["label"]: r["count"] for r in rows}
+    return found.get(0, 0), found.get(1, 0)
+
+
+def logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
+    """Coefficients, the intercept first, by Newton's method."""
+    x = np.column_stack([np.ones(len(x)), x])
+    beta = np.zeros(x.shape[1])
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
+        gradient = x.T @ (weight * (y - p)) - ridge * beta
+        curvature = (x * (weight * p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(beta))
+        step = np.linalg.solve(curvature, gradient)
+        beta += step
+        if np.abs(step).max() < 1e-8:
+            break
+    return beta
