@@ -116,6 +116,8 @@ class WordBpe:
 
     def encode_piece(self, piece: str) -> list[int]:
         """Ids of a text without white space (white space only separates pieces)."""
+        if piece.isascii() and piece.isalpha():
+            return self.encode_word(piece.lower())
         out: list[int] = []
         for part in self.special_pattern.split(piece):
             if part in self.special:
@@ -153,13 +155,18 @@ def _cache(definition: str, kind: str) -> PieceCache:
     coder = _coder(definition)
 
     def written(piece: str) -> tuple[str, str]:
+        if piece[-1] in ".," and piece[-2:-1].isalpha():  # a mark after letters is a word of its own
+            word, mark = cache[piece[:-1]], marks[piece[-1]]
+            return f"{word[0]} {mark[0]}", f"{word[1]} {mark[1]}"
         ids = coder.encode_piece(piece)
         return " ".join(map(str, ids)), coder.decode(ids)
 
     def packed(piece: str) -> bytes:
         return np.array(coder.encode_piece(piece), np.int32).tobytes()
 
-    return PieceCache({"written": written, "packed": packed}[kind], CACHED_PIECES)
+    cache = PieceCache({"written": written, "packed": packed}[kind], CACHED_PIECES)
+    marks = {mark: (str(coder.encode(mark)[0]), coder.decode(coder.encode(mark))) for mark in ".,"}
+    return cache
 
 
 def _definition(path: str) -> str:
