@@ -16,12 +16,11 @@ files can lie in any store that Spark reaches.
 
 from __future__ import annotations
 
-import os
-import re
+import json
 import zlib
 from array import array
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.bpe import byte_symbols
-from txnrisk.llm.common import PieceCache, id_and_text, read_table, small_batches, tokenizer_file
+from txnrisk.llm.common import id_and_text, read_table, small_batches, tokenizer_file
 from txnrisk.session import new_run_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -39,7 +38,6 @@ END_ID = 0
 BLOCK_IDS = 16_384
 CHUNK_IDS = 131_072
 SHARD_BYTES = 64 << 20
-CACHED_PIECES = 500_000
 
 CHUNK_SCHEMA = ("shard int, chunk int, first_id long, doc_ids array<long>, lengths array<long>, "
                 "planes array<int>, payload binary")
@@ -47,9 +45,8 @@ _ARROW_CHUNK = pa.schema([
     ("shard", pa.int32()), ("chunk", pa.int32()), ("first_id", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
     ("lengths", pa.list_(pa.int64())), ("planes", pa.list_(pa.int32())), ("payload", pa.binary())])
 
-_SYMBOLS = dict(enumerate(byte_symbols()))
-_WORD_START = re.compile(r" (?=\S)")
-_LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
+# How byte-level vocabularies part a text before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def pack_ids(ids: np.ndarray) -> tuple[list[int], bytes]:
@@ -70,51 +67,23 @@ def unpack_ids(sizes: list[int], payload: bytes) -> np.ndarray:
     return np.concatenate(blocks) if blocks else np.zeros(0, "<u4")
 
 
-class TextIds:
-    """Ids of texts, packed as little-endian 32-bit integers, with a cache by word.
+@lru_cache(maxsize=1)
+def text_encoder(definition: str) -> Callable[[str], list[int]]:
+    """Encoder of whole texts for a byte-level BPE tokenizer file (its JSON text).
 
-    The vocabulary's split rule starts a new pre-token at a space before a word, and at a
-    line break between two words, so the ids of a text are those of its words in order.
-    In the cache, a key stands for the word after a space; a key that starts with a line
-    break stands for that break and the word after it.
+    Ids are those of the `tokenizers` library, with a special string in a text as its own id.
+    The vocabulary's ids follow its merge order, so a rank-based encoder, which takes a third
+    of the time, gives the same ones.
     """
+    from tiktoken import Encoding
 
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.merge = self.tokenizer.model.tokenize
-        self.words = PieceCache(self._word, CACHED_PIECES)
-
-    def _encode(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def _word(self, word: str) -> bytes:
-        at = word.find("\n", 1)
-        if 0 < at < len(word) - 1 and not word[at - 1].isspace() and not word[at + 1].isspace():
-            return self.words[word[:at]] + self.words[word[at:]]
-        if word[-1:] in (".", ",") and word[-2:-1].isalnum():
-            return self.words[word[:-1]] + self._mark(word[-1])
-        if word.isalpha():  # one pre-token, which the model merges without the steps before it
-            symbols = (b" " + word.encode()).decode("latin-1").translate(_SYMBOLS)
-            return array("I", [t.id for t in self.merge(symbols)]).tobytes()
-        return self._encode(word if word[:1] == "\n" else " " + word)
-
-    @lru_cache(maxsize=8)
-    def _mark(self, mark: str) -> bytes:
-        return self._encode(mark)
-
-    def packed(self, text: str) -> bytes:
-        if not text:
-            return b""
-        first, *rest = _WORD_START.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
-        return (self._encode(first) if first else b"") + b"".join(map(self.words.__getitem__, rest))
-
-
-@lru_cache(maxsize=1)
-def _text_ids(definition: str) -> TextIds:
-    return TextIds(definition)
+    spec = json.loads(definition)
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    byte_of = {symbol: b for b, symbol in enumerate(byte_symbols())}
+    ranks = {bytes(map(byte_of.__getitem__, string)): i
+             for string, i in spec["model"]["vocab"].items() if string not in special}
+    encoding = Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return partial(encoding.encode, allowed_special="all")
 
 
 def write_id_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: int = END_ID) -> None:
@@ -132,7 +101,7 @@ def write_id_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: int
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _text_ids(definition.value)
+        encode_text = text_encoder(definition.value)
         shard, chunk, first = TaskContext.get().partitionId(), 0, 0
         doc_ids, packed, held = [], [], 0
 
@@ -145,7 +114,7 @@ def write_id_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: int
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 doc_ids.append(doc_id)
-                packed.append(coder.packed(text) + end)
+                packed.append(array("I", encode_text(text)).tobytes() + end)
                 held += len(packed[-1]) // 4
                 if held >= CHUNK_IDS:
                     yield filled()
