@@ -54,13 +54,17 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(29))) * _ODD
 
 
+def word_hashes(text: str) -> np.ndarray:
+    """A 64-bit hash for each word of a text. Words are parted by ASCII white space; A to Z are
+    read in lower case."""
+    words = [w for w in _SPACES.split(text) if w] if _OTHER_SPACES.search(text) else text.split()
+    return np.fromiter(map(_CACHE.__getitem__, words), np.uint64, len(words))
+
+
 def ngram_set(text: str | None, n: int = WORDS) -> np.ndarray:
     """Sorted hashes of a text's distinct word n-grams. A text with fewer words has its whole
-    sequence as the only one, and a text without words none. Words are parted by ASCII white
-    space; A to Z are read in lower case."""
-    text = text or ""
-    words = [w for w in _SPACES.split(text) if w] if _OTHER_SPACES.search(text) else text.split()
-    hashes = np.fromiter(map(_CACHE.__getitem__, words), np.uint64, len(words))
+    sequence as the only one, and a text without words none."""
+    hashes = word_hashes(text or "")
     if not len(hashes):
         return hashes
     size = min(n, len(hashes))
