@@ -220,12 +220,13 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     spark = docs.sparkSession
     small_batches(spark)
     described = stage(spark, document_sets(docs, words, percent), "ngram-sets")
-    keyed = described.where("keys is not null").select(F.explode("keys").alias("key"), "set_id")
-    # A key's sets are tied to the least of them, which comes first.
-    ties = (keyed.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("z")).where("a <> z").select("key", "a"))
-    blocks = stage(spark, connected_components(keyed.join(ties, "key").select("a", F.col("set_id").alias("b"))), "blocks")
-    chosen = (described.where("keys is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
-              .join(blocks.select(F.col("node").alias("set_id"), F.col("component").alias("block")), "set_id"))
+    keyed = described.where("keys is not null and doc_id is not null").select(F.explode("keys").alias("key"), "doc_id")
+    # All documents with a key are tied to the least of them. Ids take less room in a shuffle
+    # than hashes, and an id with several texts only joins their blocks.
+    ties = keyed.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z")).where("a <> z").select("key", "a")
+    blocks = stage(spark, connected_components(keyed.join(ties, "key").select("a", F.col("doc_id").alias("b"))), "blocks")
+    chosen = (described.where("keys is not null").join(blocks.withColumnRenamed("node", "doc_id"), "doc_id")
+              .groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.min("component").alias("block")))
     cuts = chosen.groupBy("block").agg(F.ceil(F.sum("n") / BLOCK_MEMBERS).cast("int").alias("cuts"))
     chosen = stage(spark, chosen.join(cuts, "block").select("doc_id", "set_id", "block", "cuts"), "block-sets")
     classes = connected_components(block_links(docs, chosen, words, percent))
