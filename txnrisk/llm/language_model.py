@@ -23,13 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.common import id_and_text, id_remainder, read_table, small_batches
-from txnrisk.llm.near_duplicates import word_hashes
 from txnrisk.sinks.staging import stage
 
 HELD_OUT = (7, 2)  # documents whose id has this remainder are not learned from
 DEPTH = 4
 BLOCK_BYTES = 32 << 20
-MERGE_KEYS = 4_000_000
+MERGE_KEYS = 2_000_000
+SLICE_CHARS = 1 << 20
 
 _BYTE = np.uint64(8)
 # Keys of words have this bit, keys of byte contexts do not.
@@ -37,10 +37,36 @@ _WORD = np.uint64(1 << 63)
 _END = np.uint64(0xFFFF_FFFF_FFFF_FFFF)
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(n, base, np.uint64)]))
+
+
+_SPREAD = 0x9E3779B97F4A7C15
+_BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+_BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]  # A to Z are read in lower case
+_IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+_BYTE_VALUES[_IS_SPACE] = 0
+_POWERS, _INVERSE = (_powers(base, 2 * SLICE_CHARS) for base in (_SPREAD, pow(_SPREAD, -1, 1 << 64)))
+
+
 def word_keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all texts' words, each text closed by a key for its end, and the keys' number by text."""
-    own = [np.append(word_hashes(t) | _WORD, _END) for t in texts]
-    return np.concatenate(own), np.array([len(k) for k in own])
+    """Keys of all texts' words, each text closed by a key for its end, and the keys' number by text.
+
+    A word's key is a polynomial in its bytes modulo 2^64, taken from running sums over all
+    bytes at once."""
+    encoded = [t.encode("utf-8", "replace") for t in texts]
+    data = np.frombuffer(b" " + b" ".join(encoded) + b" ", np.uint8)
+    longer = len(data) > len(_POWERS)
+    powers = _powers(_SPREAD, len(data)) if longer else _POWERS
+    inverse = _powers(pow(_SPREAD, -1, 1 << 64), len(data)) if longer else _INVERSE
+    space = _IS_SPACE[data]
+    sums = np.cumsum(_BYTE_VALUES[data] * powers[:len(data)])
+    first = np.flatnonzero(space[:-1] & ~space[1:]) + 1
+    last = np.flatnonzero(~space[:-1] & space[1:])
+    keys = (sums[last] - sums[first - 1]) * inverse[first]
+    keys = (keys ^ keys >> np.uint64(32)) * np.uint64(_SPREAD) | _WORD
+    ends = np.searchsorted(first, np.cumsum([len(t) + 1 for t in encoded]))
+    return np.insert(keys, ends, _END), np.diff(ends, prepend=0) + 1
 
 
 def byte_keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -59,6 +85,18 @@ def byte_keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return keys[own], sizes
 
 
+def text_slices(texts: list[str]) -> Iterator[slice]:
+    """Consecutive slices of a batch, each with about SLICE_CHARS characters or one text."""
+    start = chars = 0
+    for i, text in enumerate(texts):
+        if chars and chars + len(text) > SLICE_CHARS:
+            yield slice(start, i)
+            start, chars = i, 0
+        chars += len(text)
+    if start < len(texts):
+        yield slice(start, len(texts))
+
+
 class KeyTable:
     """Values by key for whole arrays: an open hash table of twice the keys' number of places."""
 
@@ -78,7 +116,7 @@ class KeyTable:
             keys, values, places = keys[~first], values[~first], (places[~first] + 1) & self.last
 
     def _places(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
+        return ((keys * np.uint64(_SPREAD)) >> self.shift).astype(np.int64)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Values of keys that are all in the table."""
@@ -142,27 +180,35 @@ def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
 
 
 def block_needs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(block, key, n): the distinct keys of each block and their numbers in training texts."""
+    """(block, key, n): the distinct keys of each block and their numbers in training texts.
+    The rows of a block come together, so one block is held at a time."""
     kept: dict[int, tuple[list[np.ndarray], list[np.ndarray]]] = {}
+
+    def done(block: int) -> Iterator[pa.RecordBatch]:
+        distinct, numbers = _merged(*kept.pop(block))
+        for at in range(0, len(distinct), 100_000):
+            part = distinct[at:at + 100_000].view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(part), block, np.int32)), pa.array(part), pa.array(numbers[at:at + 100_000].astype(np.int64))],
+                ["block", "key", "n"])
+
     for batch in batches:
-        parts: dict[tuple[int, bool], list[str]] = {}
+        parts: dict[tuple[int, bool], list[str]] = {}  # in the order of the blocks
         for block, held_out, text in zip(*(batch.column(n).to_pylist() for n in ("block", "held_out", "text")), strict=True):
             parts.setdefault((block, held_out), []).append(text)
         for (block, held_out), texts in parts.items():
+            for before in [k for k in kept if k != block]:
+                yield from done(before)
             keys, counts = kept.setdefault(block, ([], []))
-            for own, _ in (word_keys(texts), byte_keys(texts)):
-                distinct, numbers = np.unique(own, return_counts=True)
-                keys.append(distinct)
-                counts.append(numbers * float(not held_out))
+            for some in text_slices(texts):
+                for own, _ in (word_keys(texts[some]), byte_keys(texts[some])):
+                    distinct, numbers = np.unique(own, return_counts=True)
+                    keys.append(distinct)
+                    counts.append(numbers * float(not held_out))
             if sum(map(len, keys[1:])) > MERGE_KEYS:
                 keys[:], counts[:] = ([x] for x in _merged(keys, counts))
-    for block, (keys, counts) in kept.items():
-        distinct, numbers = _merged(keys, counts)
-        for at in range(0, len(distinct), 100_000):
-            part = distinct[at:at + 100_000].view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(part), block, np.int32)), pa.array(part), pa.array(numbers[at:at + 100_000].astype(np.int64))],
-                ["block", "key", "n"])
+    for block in list(kept):
+        yield from done(block)
 
 
 def weigh_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +235,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     blocks = max(1, -(-(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES))
     dealt = rows.select("doc_id", (id_remainder(F.col("doc_id"), HELD_OUT[0]) == HELD_OUT[1]).alias("held_out"), "text",
                         F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast("int").alias("block"))
-    needs = stage(spark, dealt.repartition(int(blocks), "block").mapInArrow(block_needs, "block int, key long, n long"), "model-needs")
+    needs = stage(spark, dealt.repartitionByRange(int(blocks), "block").sortWithinPartitions("block").mapInArrow(block_needs, "block int, key long, n long"), "model-needs")
     counts = stage(spark, needs.groupBy("key").agg(F.sum("n").alias("n")), "model-counts")
     words, contexts = counts.where("key < 0"), counts.where("key >= 0")
     known = words.agg(F.sum("n").alias("tokens"), F.count_if(F.col("n") > 0).alias("distinct")).first()
@@ -204,17 +250,18 @@ def score_documents(docs: DataFrame) -> DataFrame:
         parts = [pa.Table.from_arrays([pa.array([], t) for t in _SCORE_TYPES], _SCORE_COLUMNS)]
         for chunk in texts.to_batches(max_chunksize=256):
             contents = chunk.column("text").to_pylist()
-            keys, sizes = word_keys(contents)
-            starts = np.cumsum(sizes) - sizes
-            n = table.find(keys)
-            base = np.add.reduceat(np.log10((n + 1) / (tokens + distinct + 1)), starts)
-            known = np.add.reduceat((n > 0).astype(np.int64), starts)
-            keys, lengths = byte_keys(contents)
-            logs = np.add.reduceat(table.find(keys), np.cumsum(lengths) - lengths)
-            columns = [chunk.column("doc_id"), chunk.column("held_out"), sizes, known, np.full(len(sizes), tokens), base, logs,
-                       -logs / lengths / np.log10(2)]
-            parts.append(pa.Table.from_arrays([pa.array(c, t) if isinstance(c, np.ndarray) else c
-                                               for c, t in zip(columns, _SCORE_TYPES, strict=True)], _SCORE_COLUMNS))
+            for some in text_slices(contents):
+                keys, sizes = word_keys(contents[some])
+                starts = np.cumsum(sizes) - sizes
+                n = table.find(keys)
+                base = np.add.reduceat(np.log10((n + 1) / (tokens + distinct + 1)), starts)
+                known = np.add.reduceat((n > 0).astype(np.int64), starts)
+                keys, lengths = byte_keys(contents[some])
+                logs = np.add.reduceat(table.find(keys), np.cumsum(lengths) - lengths)
+                columns = [sizes, known, np.full(len(sizes), tokens), base, logs, -logs / lengths / np.log10(2)]
+                parts.append(pa.Table.from_arrays(
+                    [chunk.column(n)[some.start:some.stop] for n in ("doc_id", "held_out")]
+                    + [pa.array(c, t) for c, t in zip(columns, _SCORE_TYPES[2:], strict=True)], _SCORE_COLUMNS))
         return pa.concat_tables(parts)
 
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
