@@ -2,8 +2,8 @@
 
 1. Every text becomes a set of n-gram hashes, and texts with equal sets become one.
 2. Blocking. Hash space is cut into more segments than two similar sets can differ in
-   members, so such sets agree on all members of some segment. Sets that agree on a segment
-   fall into one block. Sharing a few passages is not enough for that.
+   members, so such sets agree on all members of some segments. Sets that agree on as many
+   segments with others as similar sets do at least are tied into blocks.
 3. Grouped prefix join within a block. Members are ordered by how many sets have them, rare
    ones first. Two similar sets share a member of their prefixes. Sets with the same size
    and prefix form a group, groups are paired by the members of their prefixes and filtered
@@ -37,8 +37,6 @@ BLOCK_MEMBERS = 4_000_000
 # Ids up to this number are broadcast to pick documents (16 bytes each); more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
 CACHED_WORDS = 400_000
-# Segments with fewer members than this say little and are left out where a set can spare them.
-LEAST_IN_SEGMENT = 2
 
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 _SPACES = re.compile("[\x20\x09-\x0d]+")
@@ -82,30 +80,30 @@ def _tops(percent: int) -> list[int]:
     return tops
 
 
-def segment_keys(members: np.ndarray, percent: int, tops: list[int]) -> np.ndarray:
-    """Hashes of a set's segments on its own level and the next. Two sets whose similarity is
-    `percent` or more have a key in common.
+def segment_keys(members: np.ndarray, percent: int, tops: list[int]) -> tuple[np.ndarray, list[int]]:
+    """Hashes of a set's segments on its own level and the next, with the level's parity in the
+    last bit; and by parity, how many of them every set of a similarity of `percent` or more has too.
 
     On a level with sizes up to `top`, such sets differ in `most` members at most. There are
-    more segments than that by one and a spare number. At least the spare number and one
-    segment agree, so a set with no more light segments than that can leave them out.
+    more segments than that by one and a spare number, so these many agree at least. Empty
+    segments are left out where a set has no more of them than the spare number.
     """
-    keys = []
+    keys, common = [], [1, 1]
     level = int(np.searchsorted(tops, len(members)))
     for at in (level, level + 1):
         most = 2 * tops[at] * (100 - percent) // (100 + percent)
         spare = most // 8
         segments = most + 1 + spare
-        place = ((members >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
-        counts = np.bincount(place.astype(np.int64), minlength=segments)
+        place = (((members >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)).astype(np.int64)
+        filled, starts = np.unique(place, return_index=True)  # members are sorted, and so are places
         sums = np.zeros(segments, np.uint64)
-        filled = np.flatnonzero(counts)
-        starts = np.concatenate([[0], np.cumsum(counts[filled])[:-1]])
         sums[filled] = np.add.reduceat(_mixed(members), starts)
         own = _mixed(sums + _mixed(np.arange(segments, dtype=np.uint64) + np.uint64(at << 40)))
-        light = counts < LEAST_IN_SEGMENT
-        keys.append(own[~light] if light.sum() <= spare else own)
-    return np.concatenate(keys)
+        own = own >> np.uint64(1) << np.uint64(1) | np.uint64(at & 1)
+        empty = segments - len(filled)
+        keys.append(own[filled] if empty <= spare else own)
+        common[at & 1] = max(1, 1 + spare - empty)
+    return np.concatenate(keys), common
 
 
 def similar_sets(ids: list[int], sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -149,26 +147,29 @@ def similar_sets(ids: list[int], sets: list[np.ndarray], percent: int) -> Iterat
 
 
 def document_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, set_id, keys) for every row. Keys are null where the task has met
-    the same set before, and for empty sets."""
+    """(doc_id, n_shingles, set_id, keys, common) for every row. Keys are null where the task has
+    met the same set before, and for empty sets."""
     tops = _tops(percent)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[int] = set()
         for batch in batches:
-            sizes, set_ids, keys = [], [], []
+            sizes, set_ids, keys, common = [], [], [], []
             for text in batch.column(1).to_pylist():
                 members = ngram_set(text, words)
                 set_id = xxhash.xxh64_intdigest(members.tobytes()) >> 1
                 sizes.append(len(members))
                 set_ids.append(set_id)
-                keys.append(segment_keys(members, percent, tops).view(np.int64) if len(members) and set_id not in met else None)
+                own, least = segment_keys(members, percent, tops) if len(members) and set_id not in met else (None, None)
+                keys.append(None if own is None else own.view(np.int64))
+                common.append(least)
                 met.add(set_id)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(set_ids, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_id", "keys"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(set_ids, pa.int64()), pa.array(keys, pa.list_(pa.int64())),
+                 pa.array(common, pa.list_(pa.int32()))],
+                ["doc_id", "n_shingles", "set_id", "keys", "common"])
 
-    return id_and_text(docs).mapInArrow(describe, "doc_id long, n_shingles long, set_id long, keys array<long>")
+    return id_and_text(docs).mapInArrow(describe, "doc_id long, n_shingles long, set_id long, keys array<long>, common array<int>")
 
 
 def block_links(docs: DataFrame, chosen: DataFrame, words: int, percent: int) -> DataFrame:
@@ -221,10 +222,20 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     small_batches(spark)
     described = stage(spark, document_sets(docs, words, percent), "ngram-sets")
     keyed = described.where("keys is not null and doc_id is not null").select(F.explode("keys").alias("key"), "doc_id")
-    # All documents with a key are tied to the least of them. Ids take less room in a shuffle
-    # than hashes, and an id with several texts only joins their blocks.
-    ties = keyed.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z")).where("a <> z").select("key", "a")
-    blocks = stage(spark, connected_components(keyed.join(ties, "key").select("a", F.col("doc_id").alias("b"))), "blocks")
+    met = keyed.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z")).where("a <> z").select("key")
+    shared = stage(spark, keyed.join(met, "key"), "shared-keys")
+    # A document with a similar one shares several keys at least. Those that only have a
+    # passage in common with others mostly share fewer, and are let go.
+    parity = F.col("key").bitwiseAND(1).cast("int").alias("parity")
+    least = described.where("keys is not null").groupBy("doc_id").agg(
+        F.array(F.min(F.col("common")[0]), F.min(F.col("common")[1])).alias("common"))
+    enough = (shared.groupBy("doc_id", parity).count().join(least, "doc_id")
+              .where(F.col("count") >= F.get("common", F.col("parity"))).select("doc_id", "parity"))
+    tied = shared.withColumn("parity", parity).join(enough, ["doc_id", "parity"]).select("key", "doc_id")
+    # All documents with a key are tied to the least of them. An id with several texts only
+    # joins their blocks.
+    first = tied.groupBy("key").agg(F.min("doc_id").alias("a"))
+    blocks = stage(spark, connected_components(tied.join(first, "key").select("a", F.col("doc_id").alias("b"))), "blocks")
     chosen = (described.where("keys is not null").join(blocks.withColumnRenamed("node", "doc_id"), "doc_id")
               .groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.min("component").alias("block")))
     cuts = chosen.groupBy("block").agg(F.ceil(F.sum("n") / BLOCK_MEMBERS).cast("int").alias("cuts"))
