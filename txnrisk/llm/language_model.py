@@ -23,50 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.common import id_and_text, id_remainder, read_table, small_batches
+from txnrisk.llm.hashing import SLICE_CHARS, SPREAD, word_keys
 from txnrisk.sinks.staging import stage
 
 HELD_OUT = (7, 2)  # documents whose id has this remainder are not learned from
 DEPTH = 4
 BLOCK_BYTES = 32 << 20
 MERGE_KEYS = 2_000_000
-SLICE_CHARS = 1 << 20
 
 _BYTE = np.uint64(8)
-# Keys of words have this bit, keys of byte contexts do not.
-_WORD = np.uint64(1 << 63)
-_END = np.uint64(0xFFFF_FFFF_FFFF_FFFF)
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    return np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(n, base, np.uint64)]))
-
-
-_SPREAD = 0x9E3779B97F4A7C15
-_BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
-_BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]  # A to Z are read in lower case
-_IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-_BYTE_VALUES[_IS_SPACE] = 0
-_POWERS, _INVERSE = (_powers(base, 2 * SLICE_CHARS) for base in (_SPREAD, pow(_SPREAD, -1, 1 << 64)))
-
-
-def word_keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all texts' words, each text closed by a key for its end, and the keys' number by text.
-
-    A word's key is a polynomial in its bytes modulo 2^64, taken from running sums over all
-    bytes at once."""
-    encoded = [t.encode("utf-8", "replace") for t in texts]
-    data = np.frombuffer(b" " + b" ".join(encoded) + b" ", np.uint8)
-    longer = len(data) > len(_POWERS)
-    powers = _powers(_SPREAD, len(data)) if longer else _POWERS
-    inverse = _powers(pow(_SPREAD, -1, 1 << 64), len(data)) if longer else _INVERSE
-    space = _IS_SPACE[data]
-    sums = np.cumsum(_BYTE_VALUES[data] * powers[:len(data)])
-    first = np.flatnonzero(space[:-1] & ~space[1:]) + 1
-    last = np.flatnonzero(~space[:-1] & space[1:])
-    keys = (sums[last] - sums[first - 1]) * inverse[first]
-    keys = (keys ^ keys >> np.uint64(32)) * np.uint64(_SPREAD) | _WORD
-    ends = np.searchsorted(first, np.cumsum([len(t) + 1 for t in encoded]))
-    return np.insert(keys, ends, _END), np.diff(ends, prepend=0) + 1
 
 
 def byte_keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -116,7 +81,7 @@ class KeyTable:
             keys, values, places = keys[~first], values[~first], (places[~first] + 1) & self.last
 
     def _places(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys * np.uint64(_SPREAD)) >> self.shift).astype(np.int64)
+        return ((keys * np.uint64(SPREAD)) >> self.shift).astype(np.int64)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Values of keys that are all in the table."""

@@ -16,7 +16,6 @@ each set. Blocks above BLOCK_MEMBERS are cut, and each pair of cuts is joined by
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby
@@ -27,8 +26,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm.common import PieceCache, id_and_text, read_table, small_batches
+from txnrisk.llm.common import id_and_text, read_table, small_batches
 from txnrisk.llm.components import connected_components
+from txnrisk.llm.hashing import word_keys
 from txnrisk.sinks.staging import stage
 
 WORDS = 4
@@ -36,13 +36,7 @@ PERCENT = 85
 BLOCK_MEMBERS = 4_000_000
 # Ids up to this number are broadcast to pick documents (16 bytes each); more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
-CACHED_WORDS = 400_000
 
-_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-_SPACES = re.compile("[\x20\x09-\x0d]+")
-# Further white space by which str.split() parts words.
-_OTHER_SPACES = re.compile("[\\x1c-\\x1f\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]")
-_CACHE = PieceCache(lambda word: xxhash.xxh64_intdigest(word.translate(_LOWER)), CACHED_WORDS)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -52,17 +46,11 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(29))) * _ODD
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """A 64-bit hash for each word of a text. Words are parted by ASCII white space; A to Z are
-    read in lower case."""
-    words = [w for w in _SPACES.split(text) if w] if _OTHER_SPACES.search(text) else text.split()
-    return np.fromiter(map(_CACHE.__getitem__, words), np.uint64, len(words))
-
-
 def ngram_set(text: str | None, n: int = WORDS) -> np.ndarray:
     """Sorted hashes of a text's distinct word n-grams. A text with fewer words has its whole
-    sequence as the only one, and a text without words none."""
-    hashes = word_hashes(text or "")
+    sequence as the only one, and a text without words none. Words are parted by ASCII white
+    space; A to Z are read in lower case."""
+    hashes = word_keys([text or ""])[0][:-1]
     if not len(hashes):
         return hashes
     size = min(n, len(hashes))
@@ -160,8 +148,8 @@ def document_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 set_id = xxhash.xxh64_intdigest(members.tobytes()) >> 1
                 sizes.append(len(members))
                 set_ids.append(set_id)
-                own, least = segment_keys(members, percent, tops) if len(members) and set_id not in met else (None, None)
-                keys.append(None if own is None else own.view(np.int64))
+                own, least = segment_keys(members, percent, tops) if len(members) else (members, [1, 1])
+                keys.append(own.view(np.int64) if len(own) and set_id not in met else None)
                 common.append(least)
                 met.add(set_id)
             yield pa.RecordBatch.from_arrays(
@@ -220,14 +208,16 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     """
     spark = docs.sparkSession
     small_batches(spark)
-    described = stage(spark, document_sets(docs, words, percent), "ngram-sets")
-    keyed = described.where("keys is not null and doc_id is not null").select(F.explode("keys").alias("key"), "doc_id")
+    sets = document_sets(docs, words, percent)
+    # Keys are made again for their shuffle: they take more room than the texts.
+    described = stage(spark, sets.drop("keys"), "ngram-sets")
+    keyed = sets.where("keys is not null and doc_id is not null").select(F.explode("keys").alias("key"), "doc_id")
     met = keyed.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z")).where("a <> z").select("key")
     shared = stage(spark, keyed.join(met, "key"), "shared-keys")
     # A document with a similar one shares several keys at least. Those that only have a
     # passage in common with others mostly share fewer, and are let go.
     parity = F.col("key").bitwiseAND(1).cast("int").alias("parity")
-    least = described.where("keys is not null").groupBy("doc_id").agg(
+    least = described.groupBy("doc_id").agg(
         F.array(F.min(F.col("common")[0]), F.min(F.col("common")[1])).alias("common"))
     enough = (shared.groupBy("doc_id", parity).count().join(least, "doc_id")
               .where(F.col("count") >= F.get("common", F.col("parity"))).select("doc_id", "parity"))
@@ -236,7 +226,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     # joins their blocks.
     first = tied.groupBy("key").agg(F.min("doc_id").alias("a"))
     blocks = stage(spark, connected_components(tied.join(first, "key").select("a", F.col("doc_id").alias("b"))), "blocks")
-    chosen = (described.where("keys is not null").join(blocks.withColumnRenamed("node", "doc_id"), "doc_id")
+    chosen = (described.join(blocks.withColumnRenamed("node", "doc_id"), "doc_id")
               .groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.min("component").alias("block")))
     cuts = chosen.groupBy("block").agg(F.ceil(F.sum("n") / BLOCK_MEMBERS).cast("int").alias("cuts"))
     chosen = stage(spark, chosen.join(cuts, "block").select("doc_id", "set_id", "block", "cuts"), "block-sets")
