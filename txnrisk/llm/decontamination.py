@@ -112,12 +112,15 @@ class BenchmarkIndex:
 
 
 def _best_stretch(same: np.ndarray) -> tuple[int, int]:
-    """Bounds of the stretch with the highest sum, where agreement counts 1 and a difference -4
-    (so that a stretch worth keeping agrees in four fifths of its words)."""
+    """Bounds of the longest stretch that agrees in four fifths of its words, without
+    differences at its ends. An agreement counts 1 and a difference -4, so the sum over such a
+    stretch is not below zero."""
     sums = np.concatenate([[0], np.cumsum(np.where(same, 1, -4))])
-    gains = sums - np.minimum.accumulate(sums)
-    last = int(gains.argmax())
-    return int(sums[:last + 1].argmin()), last
+    later = np.maximum.accumulate(sums[::-1])[::-1]  # the highest sum from here on
+    ends = np.searchsorted(-later, -sums, "right") - 1
+    first = int((ends - np.arange(len(sums))).argmax())
+    inside = np.flatnonzero(same[first:ends[first]])
+    return (first + int(inside[0]), first + int(inside[-1]) + 1) if len(inside) else (0, 0)
 
 
 def benchmark_blocks(benchmark: DataFrame) -> Iterator[BenchmarkIndex]:
