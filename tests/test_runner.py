@@ -2,6 +2,7 @@
 Gold adds up, and a second run writes nothing."""
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
@@ -38,8 +39,31 @@ def test_run_then_rerun(spark, data_dir):
     assert {r.action for r in second.publish().collect()} == {"SKIPPED"}
 
 
+def test_growing_listing_and_resume_end_as_one_run(spark, data_dir):
+    """Half of the files, then all with a stop after Bronze, then a resume: the same tables and
+    ledger events as one run over all files."""
+    d = os.path.join(data_dir, "sf0.001")
+    inputs = LandingInputs.load(spark, d)
+    keys = [r.object_key for r in inputs.files.orderBy("last_modified", "object_key").collect()]
+    early = inputs.files.filter(F.col("object_key").isin(keys[:len(keys) // 2]))
+
+    def state(wh):
+        rows = [spark.read.parquet(p).count() for p in (wh.bronze, wh.silver, wh.raw)]
+        gold = spark.read.parquet(wh.gold("FRAUD_DAILY_SUMMARY"))
+        events = [sorted(tuple(r) for r in spark.read.parquet(p).select("batch_id", "source_file_name", "status").distinct().collect())
+                  for p in (wh.file_ledger, wh.silver_ledger)]
+        return rows, quality.reconcile_gold_totals(spark.read.parquet(wh.raw), gold).first().check_status, events
+
+    once, steps = (Warehouse(new_run_dir(spark, "test-warehouse")) for _ in range(2))
+    IntakeJob(spark, inputs, once).run()
+    IntakeJob(spark, replace(inputs, files=early), steps).run()
+    stopped = IntakeJob(spark, inputs, steps)
+    stopped.load_bronze(stopped.decide())
+    IntakeJob(spark, inputs, steps).run()
+    assert state(steps) == state(once)
+
+
 def test_dedupe_loader_refuses_loaded_names(spark, data_dir):
-    from dataclasses import replace
     from datetime import timedelta
 
     from txnrisk import config as C

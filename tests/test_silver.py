@@ -34,6 +34,12 @@ def test_z_score_and_outlier(spark):
     assert out.filter(F.col("amount") == 10).first().amount_outlier_flag is False
 
 
+def test_z_score_uses_the_unrounded_mean(spark):
+    rows = [{"time": float(i * 1000), "amount": a} for i, a in enumerate([1.00, 1.01, 1.01])]
+    out = S.silver_transactions(bronze_rows(spark, rows)).orderBy("amount")
+    assert [r.amount_z_score for r in out.collect()] == pytest.approx([-1.154701, 0.57735, 0.57735])
+
+
 def test_single_row_batch(spark):
     out = S.silver_transactions(bronze_rows(spark, [{"time": 5.0, "amount": 5.0}])).first()
     assert out.amount_percentile == 0.0
@@ -119,7 +125,7 @@ def test_features_match_plain_windows(spark, data_dir):
     order = Window.partitionBy(*b).orderBy("time", "transaction_id")
     brute = (
         silver.withColumn("p2", F.round(F.percent_rank().over(Window.partitionBy(*b).orderBy("amount")), 6))
-        .withColumn("z2", F.round((F.col("amount") - F.avg("amount").over(wb)).cast("double")
+        .withColumn("z2", F.round((F.col("amount") - F.avg(F.col("amount").cast("double")).over(wb)).cast("double")
                                   / F.nullif(F.stddev_samp("amount").over(wb), F.lit(0.0)), 6))
         .withColumn("pt", F.lag("time").over(order)).withColumn("pa", F.lag("amount").over(order))
         .withColumn("r2", F.coalesce(F.col("pt").isNotNull() & (F.col("time") - F.col("pt") <= 10)

@@ -177,10 +177,11 @@ def amount_statistics(df: DataFrame, settings: C.RiskSettings = C.DEFAULT_RISK)
     amounts = df.groupBy(*B, "amount").agg(F.count(F.lit(1)).alias("_c"))
     ranks = amount_ranks(amounts, settings)
     stats = df.groupBy(*B).agg(
-        F.avg("amount").alias("_mean"),
+        # The average of a decimal would be rounded; its sum is exact.
+        (F.sum("amount").cast("double") / F.count("amount")).alias("_mean"),
         F.stddev_samp("amount").alias("_sd"),
     )
-    z = F.round((F.col("amount") - F.col("_mean")).cast("double") / F.nullif(F.col("_sd"), F.lit(0.0)),
+    z = F.round((F.col("amount").cast("double") - F.col("_mean")) / F.nullif(F.col("_sd"), F.lit(0.0)),
                 settings.stat_scale)
     return (
         ranks.join(stats, B)

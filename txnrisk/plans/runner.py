@@ -11,7 +11,8 @@ file twice, and a rerun after a complete run writes nothing new.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,8 @@ class IntakeJob:
     spark: SparkSession
     inputs: LandingInputs
     warehouse: T.Warehouse
-    run_part: str = "run"
+    # Names the run's events. A repeated run part replaces its own events and no other's.
+    run_part: str = field(default_factory=lambda: f"run-{uuid.uuid4().hex[:12]}")
     landing_settings: C.LandingSettings = C.DEFAULT_LANDING
     risk_settings: C.RiskSettings = C.DEFAULT_RISK
 
@@ -152,8 +154,9 @@ class IntakeJob:
             return self.spark.createDataFrame([], "batch_id string, source_file string, silver_rows bigint")
         s = self.landing_settings
         clock = s.run_clock
-        done = self.silver_ledger().filter(F.col("status") == C.STATUS_SUCCESS).select(
-            "batch_id", F.col("source_file_name").alias("source_file"))
+        # Staged, since this run's events may replace files of the ledger while later steps run.
+        done = stage(self.spark, self.silver_ledger().filter(F.col("status") == C.STATUS_SUCCESS).select(
+            "batch_id", F.col("source_file_name").alias("source_file")), "silver-done")
         bronze = unprocessed_batches(
             committed_batches(self.spark.read.parquet(wh.bronze), self.own_file_ledger()), done, B)
         ledger = stage(self.spark, silver_ops.silver_batch_ledger(bronze), "silver-ledger")
@@ -247,6 +250,22 @@ class IntakeJob:
         self.register_views()
         return self.gold_counts()
 
+    def gold_is_current(self) -> bool:
+        """Whether the last refresh included all of RAW; a run may have stopped before it."""
+        wh = self.warehouse
+        if not T.exists(self.spark, wh.raw) or not T.exists(self.spark, wh.gold(C.GOLD_RISK_TIME)):
+            return False
+        check = quality.reconcile_gold_totals(self.spark.read.parquet(wh.raw), self.spark.read.parquet(wh.gold(C.GOLD_DAILY)))
+        return check.first()["check_status"] == "PASS"
+
+    def newest_batch(self, decided: DataFrame) -> tuple[str, str] | None:
+        """The latest listed file that this warehouse has loaded, in this run or an earlier one."""
+        loaded = self.own_file_ledger().filter(F.col("status") == C.STATUS_SUCCESS).select("batch_id", "source_file_name")
+        newest = (decided.join(loaded.distinct(), ["batch_id", "source_file_name"], "left_semi")
+                  .orderBy(F.col("last_modified").desc(), F.col("object_key").desc())
+                  .select("batch_id", "source_file_name").limit(1).collect())
+        return tuple(newest[0]) if newest else None
+
     def register_views(self) -> None:
         """Temporary views over the warehouse for ad hoc SQL."""
         wh = self.warehouse
@@ -272,15 +291,9 @@ class IntakeJob:
         decided = self.decide(decisions)
         bronze_rows = self.load_bronze(decided)
         silver_rows = stage(self.spark, self.build_silver(), "silver-counts")
-        published = self.publish()
-        newest = (
-            decided.filter(F.col("outcome") == C.OUTCOME_LOADED)
-            .join(published.filter(F.col("action") == "PUBLISHED")
-                  .withColumnRenamed("source_file", "source_file_name"), ["batch_id", "source_file_name"])
-            .orderBy(F.col("last_modified").desc(), F.col("object_key").desc())
-            .select("batch_id", "source_file_name").limit(1).collect()
-        )
-        self.refresh_gold((newest[0][0], newest[0][1]) if newest else None)
+        self.publish()
+        if not self.gold_is_current():
+            self.refresh_gold(self.newest_batch(decided))
         return report(decided, bronze_rows, silver_rows)
 
 

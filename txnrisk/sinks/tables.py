@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -105,11 +106,14 @@ class Warehouse:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written at `path`. Only a missing path means no; other errors are raised."""
     try:
         spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
