@@ -108,9 +108,9 @@ def gold_object_counts(raw: DataFrame, daily: DataFrame, buckets: DataFrame, ris
     return out
 
 
-def data_freshness(daily: DataFrame) -> DataFrame:
-    """Latest transaction date in the daily summary; null when it is empty."""
-    return daily.agg(F.max("transaction_date").alias("latest_transaction_date"))
+def data_freshness(dated: DataFrame) -> DataFrame:
+    """Latest transaction date of the daily summary or of the rows behind it; null when empty."""
+    return dated.agg(F.max("transaction_date").alias("latest_transaction_date"))
 
 
 def time_segment_comparison(risk_time: DataFrame) -> DataFrame:

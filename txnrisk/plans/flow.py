@@ -54,6 +54,12 @@ class IntakeFlow:
         and the quarantine all read it, each scanning only the columns it needs."""
         return self._stage(silver_ops.flagged_records(self.bronze), "flagged")
 
+    @property
+    def dated(self) -> DataFrame:
+        """Silver's records with calendar and amount categories only, for reports that need no
+        statistics or scores."""
+        return silver_ops.time_features(silver_ops.standardize_valid_rows(self.flagged))
+
     @cached_property
     def silver(self) -> DataFrame:
         return self._stage(silver_ops.silver_from_flagged(self.flagged, self.risk_settings), "silver")

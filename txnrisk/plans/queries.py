@@ -150,7 +150,7 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _flow(spark, data_dir).silver.select(
+    return _flow(spark, data_dir).dated.select(
         *B, "transaction_id", "transaction_timestamp", "transaction_date", "transaction_hour", "time_of_day",
         "time_band", "amount_bucket",
     )
@@ -180,7 +180,7 @@ def silver_batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_amount_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_amount_percentile(_flow(spark, data_dir).silver)
+    return approx.approx_amount_percentile(_flow(spark, data_dir).dated)
 
 
 def top_silver_candidates(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
@@ -255,7 +255,7 @@ def gold_object_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.data_freshness(_flow(spark, data_dir).daily)
+    return gold.data_freshness(_flow(spark, data_dir).dated)
 
 
 def time_segment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
