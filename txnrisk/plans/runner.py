@@ -122,18 +122,20 @@ class IntakeJob:
         wh = self.warehouse
         clock = s.run_clock
         loaded = decisions.filter(F.col("outcome") == C.OUTCOME_LOADED)
-        source_rows = self.inputs.rows.groupBy(F.col("source_file").alias("object_key")).agg(
-            F.count(F.lit(1)).alias("source_row_count")
-        ).join(loaded.select("object_key"), "object_key", "left_semi")
-        T.write_events(self._ledger_events(loaded, C.STATUS_RUNNING, clock, None, source_rows),
-                       wh.file_ledger, self.run_part, "1_running")
-        bronze = bronze_ops.stamp_lineage(self.inputs.rows, loaded, s).select(*bronze_ops.BRONZE_COLUMNS)
-        T.overwrite_partitions(bronze, wh.bronze, T.BRONZE_PARTITIONS)
-        written = (
-            self.spark.read.parquet(wh.bronze)
-            .join(loaded.select("batch_id", F.col("source_file_name").alias("source_file")), B, "left_semi")
-            .groupBy(*B).agg(F.count(F.lit(1)).alias("bronze_row_count"))
-        )
+        source_rows = landing.rows_of(self.inputs.rows, loaded).groupBy(F.col("source_file").alias("object_key")).agg(
+            F.count(F.lit(1)).alias("source_row_count"))
+        if loaded.isEmpty():
+            written = self.spark.createDataFrame([], "batch_id string, source_file string, bronze_row_count bigint")
+        else:
+            T.write_events(self._ledger_events(loaded, C.STATUS_RUNNING, clock, None, source_rows),
+                           wh.file_ledger, self.run_part, "1_running")
+            bronze = bronze_ops.stamp_lineage(self.inputs.rows, loaded, s).select(*bronze_ops.BRONZE_COLUMNS)
+            T.overwrite_partitions(bronze, wh.bronze, T.BRONZE_PARTITIONS)
+            written = (
+                self.spark.read.parquet(wh.bronze)
+                .join(loaded.select("batch_id", F.col("source_file_name").alias("source_file")), B, "left_semi")
+                .groupBy(*B).agg(F.count(F.lit(1)).alias("bronze_row_count"))
+            )
         success = self._ledger_events(loaded, C.STATUS_SUCCESS, clock, clock, source_rows, written)
         dups = self._ledger_events(decisions.filter(F.col("outcome") == C.OUTCOME_DUPLICATE),
                                    C.STATUS_DUPLICATE, clock, clock)
@@ -171,7 +173,9 @@ class IntakeJob:
             F.lit(clock).cast("timestamp").alias("started_ts"), F.lit(None).cast("timestamp").alias("completed_ts"),
             F.lit(None).cast("string").alias("error_message"), F.lit("silver.transactions").alias("target_table"),
         )
-        T.write_events(running, wh.silver_ledger, self.run_part, "1_running")
+        # A batch's events are a part of their own: scored again after a stop, it replaces them.
+        batch_part = F.concat_ws("-", "batch_id", "source_file_name")
+        T.write_events(running, wh.silver_ledger, batch_part, "1_running")
         flagged = stage(self.spark, silver_ops.flagged_records(bronze), "flagged")
         silver = silver_ops.silver_from_flagged(flagged, self.risk_settings)
         T.overwrite_partitions(silver, wh.silver, T.BRONZE_PARTITIONS)
@@ -184,7 +188,7 @@ class IntakeJob:
             F.lit(clock).cast("timestamp").alias("started_ts"), F.lit(clock).cast("timestamp").alias("completed_ts"),
             F.lit(None).cast("string").alias("error_message"), F.lit("silver.transactions").alias("target_table"),
         )
-        T.write_events(success, wh.silver_ledger, self.run_part, "2_final")
+        T.write_events(success, wh.silver_ledger, batch_part, "2_final")
         return ledger.select(*B, F.col("silver_row_count").alias("silver_rows"))
 
     # ------------------------------------------------------------ publish
@@ -290,11 +294,16 @@ class IntakeJob:
         run wrote for it to Bronze and Silver, and where the file goes."""
         decided = self.decide(decisions)
         bronze_rows = self.load_bronze(decided)
-        silver_rows = stage(self.spark, self.build_silver(), "silver-counts")
+        return report(decided, bronze_rows, self.score_loaded(decided))
+
+    def score_loaded(self, decided: DataFrame) -> DataFrame:
+        """Bring Silver, RAW and Gold up to what Bronze holds; returns the Silver rows of the
+        batches scored here. `decided` has the decisions of all files that the warehouse may hold."""
+        silver_rows = self.build_silver()
         self.publish()
         if not self.gold_is_current():
             self.refresh_gold(self.newest_batch(decided))
-        return report(decided, bronze_rows, silver_rows)
+        return silver_rows
 
 
 def report(decided: DataFrame, bronze_rows: DataFrame, silver_rows: DataFrame) -> DataFrame:

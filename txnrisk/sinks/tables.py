@@ -5,9 +5,9 @@ Every sink can be replayed without adding rows:
 * layer tables (Bronze, Silver, quarantine, RAW) are partitioned by the batch key and
   written with dynamic partition overwrite, so a retried batch replaces only its own
   partitions;
-* event tables (file ledger, Silver batch ledger, seen cursor) are partitioned by the
-  run (or stream micro-batch) that wrote them and the step within it, so a replayed run
-  or micro-batch replaces its own events;
+* event tables (file ledger, Silver batch ledger, seen cursor) are partitioned by what
+  they belong to (a run, a stream micro-batch or, in the Silver ledger, a batch) and the
+  step within it, so a repeated step replaces its own events;
 * Gold summaries are overwritten whole on each refresh.
 """
 
@@ -16,7 +16,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnrisk import config as C
@@ -137,10 +138,9 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: tuple[str, ..
      .partitionBy(*partition_cols).parquet(path))
 
 
-def write_events(df: DataFrame, path: str, run_part: str, step: str) -> None:
-    """Write one run's (or micro-batch's) events of one step; a replay replaces them."""
-    from pyspark.sql import functions as F
-
+def write_events(df: DataFrame, path: str, run_part: str | Column, step: str) -> None:
+    """Write the events of one step of a run, a micro-batch or (given a column) of each batch;
+    a replay replaces them."""
     out = df.withColumn("run_part", F.lit(run_part)).withColumn("step", F.lit(step))
     overwrite_partitions(out, path, EVENT_PARTITIONS)
 
