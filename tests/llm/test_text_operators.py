@@ -133,6 +133,38 @@ def test_license_notices_need_their_sentences_in_order(spark):
     assert [f[:2] for f in found] == [(1, "GPL-3.0-or-later"), (3, "MIT")]
 
 
+@pytest.mark.parametrize("mark", ["", "    ", " * ", "# ", "// "])
+def test_license_notices_are_found_as_files_carry_them(spark, mark):
+    mit = """Copyright (c) the authors
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE"""
+    apache = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software"""
+    gpl = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the"""
+    statement = "Read on.\nThis project is licensed under the MIT\nLicense."
+    other = "This project is licensed under the MIT License and other terms"
+    texts = [(i, "\n".join(mark + line for line in text.split("\n")) + "\nimport os")
+             for i, text in enumerate([mit, apache, gpl, statement, other])]
+    found = licenses.scan_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(0, "MIT"), (1, "Apache-2.0"), (2, "GPL-3.0-or-later"), (3, "MIT")]
+
+
 def test_neighbours_against_all_pairs(spark):
     vectors = np.random.default_rng(1).normal(size=(400, 8)).round(3)
     vectors[50:60] = vectors[0]

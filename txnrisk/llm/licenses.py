@@ -1,11 +1,12 @@
 """Recognises licence notices in documents, sentence by sentence.
 
-A rule is a notice: known sentences in a fixed order. Texts are parted into sentences, each
-is normalised (lower case, letters and digits only) and looked up among the known ones.
-Where a rule's sentences follow one another in its order, the document carries the licence.
+A rule is a notice: known sentences in a fixed order. Texts are parted at sentence ends and
+line breaks. Where parts that follow one another give a rule's sentences in its order, the
+document carries the licence. Only letters and digits are compared, in lower case, so the
+notice can be wrapped at any width, stand in paragraphs and have comment marks on its lines.
 
 Everything is a DataFrame expression. The rules are the module's own and small, so they are
-broadcast; only sentences that are known ones leave the scan.
+broadcast; only parts that open like a rule leave the scan.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ NOTICES = {
 }
 
 # A sentence ends at a mark before white space, and at a line break unless the next line
-# goes on in lower case.
+# goes on in lower case. Wrapped sentences can thus come in several parts.
 SENTENCE_END = r"(?<=[.!?;:])\s+|\s*\n\s*(?!\p{Ll})"
 
 
@@ -59,35 +60,50 @@ def normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
 
 
-def license_steps(spark: SparkSession) -> DataFrame:
-    """(license, rule, step, n_steps, sentence): every known sentence and its place in a rule."""
+def license_rules(spark: SparkSession) -> DataFrame:
+    """(license, n_sentences, notice): every rule with its normalised sentences, joined in order."""
     rules = [(name, statement.format(written)) for name, ways in NAMED_LICENSES.items()
              for written in ways for statement in STATEMENTS]
     rules += [(name, " ".join(notice.split())) for name, notice in NOTICES.items()]
-    table = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(text).alias("notice"), F.lit(number).alias("rule"))
-                      for number, (name, text) in enumerate(rules)])
-    parts = F.split("notice", SENTENCE_END)
-    return (spark.range(1).select(F.inline(table)).select("license", "rule", F.size(parts).alias("n_steps"), F.posexplode(parts))
-            .select("license", "rule", F.col("pos").alias("step"), "n_steps", normalised(F.col("col")).alias("sentence")))
+    table = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(text).alias("notice")) for name, text in rules])
+    return (spark.range(1).select(F.inline(table))
+            .select("license", F.size(F.split("notice", SENTENCE_END)).alias("n_sentences"), normalised(F.col("notice")).alias("notice")))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """(doc_id, license, first_sentence, n_sentences) for every notice in every document;
     sentences count from 0.
 
-    Null and empty texts have no notices. Rows repeated with the same text are reported once,
-    and other columns are left out whatever their names.
+    A rule of one sentence must be a whole sentence or line of the text. Null and empty texts
+    have no notices. Rows repeated with the same text are reported once, and other columns are
+    left out whatever their names.
     """
-    steps = license_steps(docs.sparkSession)
-    shortest = steps.agg(F.min(F.length("sentence"))).first()[0]
-    sentences = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", SENTENCE_END)))
-                 .where(F.length("col") >= shortest)  # normalising never makes a sentence longer
-                 .select("doc_id", "text_hash", "pos", normalised(F.col("col")).alias("sentence")))
-    hits = sentences.join(F.broadcast(steps), "sentence").select(
-        "doc_id", "text_hash", "license", "rule", "n_steps", "step", (F.col("pos") - F.col("step")).alias("first_sentence"))
-    whole = (hits.groupBy("doc_id", "text_hash", "license", "rule", "n_steps", "first_sentence")
-             .agg(F.collect_set("step").alias("steps")).where(F.size("steps") == F.col("n_steps")))
-    return whole.select("doc_id", "license", "first_sentence", F.col("n_steps").alias("n_sentences")).distinct()
+    rules = license_rules(docs.sparkSession)
+    known = [(r["n_sentences"], r["notice"].split()) for r in rules.collect()]
+    notices = [words for _, words in known]
+    gap = r"[^\p{L}\p{N}]"
+    openings = f"(?i:{'|'.join(sorted({f'{gap}++'.join(n[:3]) for n in notices}))})(?:{gap}|$)"
+    # A notice can hold what opens another one, so a few sections are read on from each opening.
+    sections = max(len({i for i in range(len(n)) for m in notices if n[i:i + 3] == m[:3]}) for n in notices)
+    # In parts: each word can have one of its own, and one without words after it.
+    longest, statement = 2 * max(map(len, notices)), 2 * max(len(words) for n, words in known if n == 1)
+
+    def from_openings(parts: Column) -> Column:
+        return F.transform(parts, lambda _, i: F.struct(
+            F.aggregate(F.slice(parts, F.lit(1), i), F.lit(0), lambda n, section: n + F.size(section)).alias("first_sentence"),
+            F.slice(F.flatten(F.slice(parts, i + 1, F.lit(sections))), F.lit(1), F.lit(longest)).alias("parts")))
+
+    # Texts are cut into sections right before openings, and these into parts. The parts are bound to
+    # a variable, so that this is done once.
+    cut = F.transform(F.split("text", f"(?:{SENTENCE_END})(?=[^\\p{{L}}\\p{{N}}\\n]*+{openings})"), lambda section: F.split(section, SENTENCE_END))
+    found = (docs.where(F.col("text").rlike(openings))
+             .select("doc_id", F.inline(F.flatten(F.transform(F.array(cut), from_openings)))))
+    ends = F.transform(F.sequence(F.lit(1), F.least(F.size("parts"), F.lit(statement))),
+                       lambda n: normalised(F.concat_ws(" ", F.slice("parts", F.lit(1), n))))
+    read = found.select("doc_id", "first_sentence", normalised(F.concat_ws(" ", "parts")).alias("rest"), ends.alias("ends"))
+    matches = F.when(F.col("n_sentences") > 1, F.startswith(F.concat("rest", F.lit(" ")), F.concat("notice", F.lit(" "))))
+    return (read.join(F.broadcast(rules), matches.otherwise(F.array_contains("ends", F.col("notice"))))
+            .select("doc_id", "license", "first_sentence", "n_sentences").distinct())
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
