@@ -94,6 +94,13 @@ def test_near_duplicate_classes_equal_all_pairs(spark, data_dir, table):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected
 
 
+def test_a_row_without_id_keeps_no_link_from_its_copies(spark):
+    text = " ".join(f"word{i}" for i in range(40))
+    rows = [(None, text), (1, text), (2, text + " more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect() if r.doc_id} == {1: 1, 2: 1}
+
+
 def test_language_model_baseline_and_order(spark, docs):
     rows = language_model.score_documents(docs).collect()
     assert len(rows) == len(TEXTS) + 2

@@ -136,14 +136,14 @@ def similar_sets(ids: list[int], sets: list[np.ndarray], percent: int) -> Iterat
 
 def document_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """(doc_id, n_shingles, set_id, keys, common) for every row. Keys are null where the task has
-    met the same set before, and for empty sets."""
+    met the same set before in a row with an id, and for empty sets."""
     tops = _tops(percent)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[int] = set()
         for batch in batches:
             sizes, set_ids, keys, common = [], [], [], []
-            for text in batch.column(1).to_pylist():
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 members = ngram_set(text, words)
                 set_id = xxhash.xxh64_intdigest(members.tobytes()) >> 1
                 sizes.append(len(members))
@@ -151,7 +151,8 @@ def document_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 own, least = segment_keys(members, percent, tops) if len(members) else (members, [1, 1])
                 keys.append(own.view(np.int64) if len(own) and set_id not in met else None)
                 common.append(least)
-                met.add(set_id)
+                if doc_id is not None:  # keys of rows without an id are not used
+                    met.add(set_id)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(set_ids, pa.int64()), pa.array(keys, pa.list_(pa.int64())),
                  pa.array(common, pa.list_(pa.int32()))],
