@@ -71,6 +71,23 @@ def test_id_files_hold_every_document_in_order(spark, docs, tmp_path):
     assert (id_files.unpack_ids(*id_files.pack_ids(ids)) == ids).all()
 
 
+def test_id_files_of_very_long_white_space(spark, tmp_path):
+    """Runs of white space that a backtracking pattern gives up on, made up for the test."""
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file(id_files.TOKENIZER)
+    library = Tokenizer.from_file(path)
+    texts = ["a" + " " * 3_000_000 + "b", "It's" + "\n" * 3_000_000 + " b <|endoftext|>", None]
+    rows = spark.createDataFrame([*enumerate(texts), (None, "no id"), (None, None)], "doc_id long, text string")
+    id_files.write_id_files(rows, path, str(tmp_path / "ids"))
+    found = id_files.read_id_files(spark, str(tmp_path / "ids")).orderBy("start").collect()
+    assert sorted(r.doc_id is None for r in found) == [False] * 3 + [True] * 2
+    assert [r.doc_id for r in found] == [None, None, 0, 1, 2]
+    for i, text in enumerate(texts[:2]):
+        ids = np.array([*library.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        assert (found[i + 2].n_tokens, found[i + 2].ids_crc32) == (len(ids), zlib.crc32(ids.tobytes()))
+
+
 @pytest.mark.parametrize("table", ["documents"])
 def test_near_duplicate_classes_equal_all_pairs(spark, data_dir, table):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.001", f"{table}.parquet")).select("doc_id", "text")
@@ -187,6 +204,23 @@ def test_neighbours_against_all_pairs(spark):
     assert {r.query_id for r in got} == set(range(0, 400, 50))
 
 
+def test_neighbours_recall(spark, data_dir):
+    """Searching half of the rows finds nine tenths of the true neighbours."""
+    table = spark.read.parquet(os.path.join(data_dir, "sf0.1", "embeddings.parquet"))
+    rows = [(r.vec_id, r.embedding) for r in table.where(neighbours.usable(F.col("embedding"))).collect()]
+    ids, vectors = np.array([i for i, _ in rows]), np.array([v for _, v in rows], float)
+    assert len(ids) > 1.9 * neighbours.LEAST_CANDIDATES
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    got = {}
+    for r in neighbours.nearest_neighbours(table, table.where(F.col("vec_id") % 10 == 0)).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    found = 0
+    for q in np.flatnonzero(ids % 10 == 0):
+        cosines = np.round(unit @ unit[q], 12)
+        found += len(got[ids[q]] & set([i for i in ids[np.lexsort((ids, -cosines))].tolist() if i != ids[q]][:5]))
+    assert found >= 0.9 * 5 * len(got)
+
+
 def test_misspelled_terms_are_found():
     lexicon = toxicity.FuzzyLexicon(["idiot", "worthless", "scum", "lowei*"])
     assert lexicon.find("idiot") == (0, 0)

@@ -20,7 +20,7 @@ import json
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache, partial
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -73,9 +73,11 @@ def text_encoder(definition: str) -> Callable[[str], list[int]]:
 
     Ids are those of the `tokenizers` library, with a special string in a text as its own id.
     The vocabulary's ids follow its merge order, so a rank-based encoder, which takes a third
-    of the time, gives the same ones.
+    of the time, gives the same ones. It gives up on runs of about a million spaces or line
+    breaks; the library encodes such texts.
     """
     from tiktoken import Encoding
+    from tokenizers import Tokenizer
 
     spec = json.loads(definition)
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -83,7 +85,17 @@ def text_encoder(definition: str) -> Callable[[str], list[int]]:
     ranks = {bytes(map(byte_of.__getitem__, string)): i
              for string, i in spec["model"]["vocab"].items() if string not in special}
     encoding = Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-    return partial(encoding.encode, allowed_special="all")
+    library = Tokenizer.from_str(definition)
+    library.no_truncation()
+    library.no_padding()
+
+    def encode(text: str) -> list[int]:
+        try:
+            return encoding.encode(text, allowed_special="all")
+        except ValueError:
+            return library.encode(text, add_special_tokens=False).ids
+
+    return encode
 
 
 def write_id_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: int = END_ID) -> None:
