@@ -58,8 +58,9 @@ _CAPITALS = bytes(range(65, 91))
 _PLAIN = bytes.maketrans(_CAPITALS + _PIECE_ENDS + b"\t", _CAPITALS.lower() + b"." * len(_PIECE_ENDS) + b" ")
 
 _STRIPES = pa.schema([("lang", pa.string()), ("prefix", pa.string()), ("slice", pa.int32()),
-                      ("words", pa.list_(pa.string())), ("counts", pa.list_(pa.int64()))])
-_STRIPE_COLUMNS = "lang string, prefix string, slice int, words array<string>, counts array<long>"
+                      ("words", pa.string()), ("counts", pa.string())])
+# A stripe's words, and their counts as text, are joined by spaces: a third of the size of arrays.
+_STRIPE_COLUMNS = "lang string, prefix string, slice int, words string, counts string"
 
 
 class Vocabulary(dict):
@@ -158,8 +159,8 @@ def build_stripes(lang: str, numbers: np.ndarray, vocabulary: Vocabulary, length
         prefix = pa.array([""] * len(begins), pa.string())
     return pa.RecordBatch.from_arrays([
         pa.array([lang] * len(begins), pa.string()), prefix, pa.array(stripe[begins] % SLICES, pa.int32()),
-        pa.ListArray.from_arrays(offsets, words.take(pa.array(pairs & 0xFFFF_FFFF))),
-        pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int64()))], schema=_STRIPES)
+        pc.binary_join(pa.ListArray.from_arrays(offsets, words.take(pa.array(pairs & 0xFFFF_FFFF))), " "),
+        pc.binary_join(pa.ListArray.from_arrays(offsets, pa.array(counts).cast(pa.string())), " ")], schema=_STRIPES)
 
 
 def merged_stripes(texts: DataFrame, length: int, frequent: Frequent | None) -> DataFrame:
@@ -193,8 +194,8 @@ def merged_stripes(texts: DataFrame, length: int, frequent: Frequent | None) ->
         yield from flushed()
 
     return (texts.mapInArrow(stripes, _STRIPE_COLUMNS).repartition("lang", "prefix", "slice")
-            .selectExpr("lang", "prefix", "slice", "inline(arrays_zip(words, counts))")
-            .groupBy("lang", "prefix", "slice", F.col("words").alias("word")).agg(F.sum("counts").alias("a"))
+            .selectExpr("lang", "prefix", "slice", "inline(arrays_zip(split(words, ' '), split(counts, ' '))) as (word, n)")
+            .groupBy("lang", "prefix", "slice", "word").agg(F.sum(F.col("n").cast("long")).alias("a"))
             .drop("slice"))
 
 
