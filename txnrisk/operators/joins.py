@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk import config as C
+
 
 def broadcast_if_bounded(small: DataFrame, max_rows: int) -> DataFrame:
     """Mark `small` for broadcast only after checking it holds at most `max_rows` rows.
@@ -16,14 +18,16 @@ def broadcast_if_bounded(small: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(small) if n <= max_rows else small
 
 
-def committed_batches(bronze: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Bronze rows of batches with a SUCCESS file-ledger event on (object URI, batch id):
-    readers only see batches whose load finished."""
-    done = ledger.filter(F.col("status") == "SUCCESS").select("source_s3_uri", "batch_id").distinct()
-    return bronze.join(done, ["source_s3_uri", "batch_id"], "left_semi")
+def committed_batches(ledger: DataFrame) -> DataFrame:
+    """(batch_id, source_file) of every load that a SUCCESS event of `ledger` closes: readers
+    only see batches whose load finished."""
+    done = ledger.filter(F.col("status") == C.STATUS_SUCCESS)
+    return done.select("batch_id", F.col("source_file_name").alias("source_file")).distinct()
 
 
-def unprocessed_batches(incoming: DataFrame, existing: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of `incoming` whose batch key is absent from `existing`: all or nothing per
-    batch, which makes appends idempotent."""
+def unprocessed_batches(incoming: DataFrame, existing: DataFrame) -> DataFrame:
+    """Batch keys of `incoming` that are absent from `existing`: all or nothing per batch,
+    which makes appends idempotent. Only keys are compared; `read_batches` then reads just
+    the partitions of these batches."""
+    keys = list(C.BATCH_KEY)
     return incoming.join(existing.select(*keys).distinct(), keys, "left_anti")

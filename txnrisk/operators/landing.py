@@ -172,10 +172,37 @@ def _earliest_by(df: DataFrame, keys: list[str], name: str) -> DataFrame:
     )
 
 
+# What tells a file's content: a digest of its first line, its number of rows and two sums of row hashes.
+CONTENT_KEY = ("content_line", "content_rows", "content_fp1", "content_fp2")
+
+
+def file_contents(candidates: DataFrame, headers: DataFrame, rows: DataFrame) -> DataFrame:
+    """(object_key, etag, last_modified) of each candidate with its content key. A run keeps
+    these, so that later runs recognise copies without reading the files again."""
+    zero = F.lit(0).cast("decimal(30,0)")
+    return (
+        candidates.select("object_key", "etag", "last_modified")
+        .join(headers.select("object_key", "first_line"), "object_key", "left")
+        .join(content_fingerprints(rows_of(rows, candidates)), "object_key", "left")
+        .select(
+            "object_key", "etag", "last_modified",
+            F.coalesce(F.sha2("first_line", 256), F.lit("")).alias("content_line"),
+            F.coalesce("row_count", F.lit(0)).cast("bigint").alias("content_rows"),
+            F.coalesce("fp1", zero).alias("content_fp1"), F.coalesce("fp2", zero).alias("content_fp2"),
+        )
+    )
+
+
 def detect_duplicate_files(candidates: DataFrame, headers: DataFrame, rows: DataFrame,
                            ledger: DataFrame) -> DataFrame:
     """For each candidate: is it a copy of a successful earlier load (same ETag), or of an
-    earlier candidate (same ETag, else same first line and same multiset of rows)?
+    earlier candidate (same ETag, else same first line and same multiset of rows)?"""
+    return match_copies(file_contents(candidates, headers, rows), ledger).drop(*CONTENT_KEY)
+
+
+def match_copies(content: DataFrame, ledger: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Duplicate matches of files by their `file_contents`; `earlier` holds those of files that
+    earlier runs decided on.
 
     Groups are reduced to their earliest member by aggregation, so a group of copies of
     any size costs one partial aggregate, not a window over the whole group."""
@@ -192,24 +219,12 @@ def detect_duplicate_files(candidates: DataFrame, headers: DataFrame, rows: Data
         ).alias("_latest")
     ).select("etag", "_latest.ledger_sha256", "_latest.ledger_uri")
 
-    content = (
-        candidates.select("object_key", "etag", "last_modified")
-        .join(headers.select("object_key", "first_line"), "object_key", "left")
-        .join(content_fingerprints(rows_of(rows, candidates)), "object_key", "left")
-        .select(
-            "object_key", "etag", "last_modified",
-            F.coalesce("first_line", F.lit("\u0000null")).alias("_line"),
-            F.coalesce("row_count", F.lit(0)).alias("_n"),
-            F.coalesce("fp1", F.lit(0).cast("decimal(30,0)")).alias("_fp1"),
-            F.coalesce("fp2", F.lit(0).cast("decimal(30,0)")).alias("_fp2"),
-        )
-    )
-    by_etag = _earliest_by(content, ["etag"], "_first_etag")
-    content_key = ["_line", "_n", "_fp1", "_fp2"]
-    by_content = _earliest_by(content, content_key, "_first_content")
+    met = content if earlier is None else content.unionByName(earlier.select(*content.columns))
+    by_etag = _earliest_by(met, ["etag"], "_first_etag")
+    by_content = _earliest_by(met, list(CONTENT_KEY), "_first_content")
     me = F.struct("last_modified", "object_key")
     out = (
-        content.join(by_etag, "etag").join(by_content, content_key).join(latest, "etag", "left")
+        content.join(by_etag, "etag").join(by_content, list(CONTENT_KEY)).join(latest, "etag", "left")
         .withColumn("_etag_dup", F.col("_first_etag") < me)
         .withColumn("_content_dup", F.col("_first_content") < me)
     )
@@ -228,15 +243,15 @@ def detect_duplicate_files(candidates: DataFrame, headers: DataFrame, rows: Data
         matched.isNotNull().alias("is_duplicate"),
         matched.alias("matched_by"),
         dup_of.alias("duplicate_of"),
-        "ledger_sha256",
+        "ledger_sha256", *CONTENT_KEY,
     )
 
 
 def file_decisions(candidates: DataFrame, headers: DataFrame, rows: DataFrame,
-                   ledger: DataFrame) -> DataFrame:
+                   ledger: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Candidates with their decision: DUPLICATE, VALIDATION_FAILED or LOADED, plus the
     duplicate match and the header check that led to it."""
-    dups = detect_duplicate_files(candidates, headers, rows, ledger)
+    dups = match_copies(file_contents(candidates, headers, rows), ledger, earlier)
     checks = check_schema_contract(headers.join(candidates.select("object_key"), "object_key", "left_semi"),
                                    rows_of(rows, candidates))
     out = candidates.join(dups, "object_key", "left").join(checks, "object_key", "left")
@@ -249,9 +264,11 @@ def file_decisions(candidates: DataFrame, headers: DataFrame, rows: DataFrame,
 
 
 def listing_outcomes(files: DataFrame, seen: DataFrame, ledger: DataFrame, headers: DataFrame,
-                     rows: DataFrame, settings: C.LandingSettings = C.DEFAULT_LANDING) -> DataFrame:
+                     rows: DataFrame, settings: C.LandingSettings = C.DEFAULT_LANDING,
+                     earlier: DataFrame | None = None) -> DataFrame:
     """One row per listed object (not a folder marker) with what the run does with it:
-    SEEN, ALREADY_LOADED, DUPLICATE, VALIDATION_FAILED or LOADED."""
+    SEEN, ALREADY_LOADED, DUPLICATE, VALIDATION_FAILED or LOADED. `earlier` holds the
+    `file_contents` kept by earlier runs."""
     seen_keys = seen.select("run_key").distinct().withColumn("_seen", F.lit(True))
     done = (
         successful_loads(ledger).select("source_s3_uri", "batch_id").distinct()
@@ -264,9 +281,9 @@ def listing_outcomes(files: DataFrame, seen: DataFrame, ledger: DataFrame, heade
     )
     # Candidates come from the same flagged listing, so the plan builds it once.
     candidates = base.filter(F.col("_seen").isNull() & F.col("_done").isNull()).drop("_seen", "_done")
-    decided = file_decisions(candidates, headers, rows, ledger).select(
+    decided = file_decisions(candidates, headers, rows, ledger, earlier).select(
         "object_key", "outcome", "matched_by", "duplicate_of", "ledger_sha256",
-        "missing_columns", "unexpected_columns", "has_rows",
+        "missing_columns", "unexpected_columns", "has_rows", *CONTENT_KEY,
     )
     outcome = (
         F.when(F.col("_seen"), F.lit(C.OUTCOME_SEEN))

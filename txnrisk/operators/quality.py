@@ -79,14 +79,21 @@ def published_batch_profile(raw: DataFrame) -> DataFrame:
 
 
 def reconcile_published(silver: DataFrame, raw: DataFrame) -> DataFrame:
-    """Per batch in Silver or RAW: both counts (0 when absent) and whether they agree."""
-    s = silver.groupBy(*B).agg(F.count(F.lit(1)).alias("silver_rows"))
-    r = raw.groupBy(*B).agg(F.count(F.lit(1)).alias("raw_rows"))
-    return s.join(r, B, "full").select(
+    """Per batch in Silver or RAW: both row counts (0 when absent), and whether both hold the
+    same rows. Sums of row hashes are compared besides the counts, so that a changed row shows
+    without joining the tables row by row."""
+    columns = sorted(set(silver.columns) & set(raw.columns))
+
+    def measured(table: DataFrame, name: str) -> DataFrame:
+        hashes = F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))
+        return table.groupBy(*B).agg(F.count(F.lit(1)).alias(f"{name}_rows"), hashes.alias(f"_{name}"))
+
+    return measured(silver, "silver").join(measured(raw, "raw"), B, "full").select(
         *B,
         F.coalesce("silver_rows", F.lit(0)).cast("bigint").alias("silver_rows"),
         F.coalesce("raw_rows", F.lit(0)).cast("bigint").alias("raw_rows"),
-    ).withColumn("check_status", _status(F.col("silver_rows") == F.col("raw_rows")))
+        _status((F.col("silver_rows") == F.col("raw_rows")) & (F.col("_silver") == F.col("_raw"))).alias("check_status"),
+    )
 
 
 def reconcile_gold_totals(raw: DataFrame, daily: DataFrame) -> DataFrame:

@@ -4,9 +4,11 @@ Gold refresh and each file's disposition, written to a warehouse folder.
 All pending files are handled by one set of Spark jobs per step; the batch key keeps
 per-file semantics, and duplicate resolution follows arrival order (last_modified, then
 key), which gives the same decisions as handling files one at a time, oldest first.
-Each step finds its pending batches by anti-joining what the next layer already holds,
-and every sink is idempotent, so a run stopped at any point resumes without loading a
-file twice, and a rerun after a complete run writes nothing new.
+Each step finds its pending batches by comparing the keys in two ledgers, and reads only
+the partitions of these batches. So the cost of a run follows from the files that it
+loads, not from those that earlier runs have loaded. Every sink is idempotent: a run
+stopped at any point resumes without loading a file twice, and a rerun after a complete
+run writes nothing new.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ B = list(C.BATCH_KEY)
 
 
 class PublishError(RuntimeError):
-    """RAW does not hold exactly the Silver rows of a published batch."""
+    """A batch has no Silver rows, or RAW does not hold exactly its Silver rows."""
 
 
 @dataclass
@@ -61,6 +63,10 @@ class IntakeJob:
         own = T.read_or_empty(self.spark, self.warehouse.seen, T.SEEN_SCHEMA)
         return self.inputs.seen.select("run_key", "recorded_at").unionByName(own)
 
+    def known_contents(self) -> DataFrame:
+        """Contents of the files that earlier runs into this warehouse decided on."""
+        return T.read_or_empty(self.spark, self.warehouse.contents, T.CONTENTS_SCHEMA)
+
     def own_file_ledger(self) -> DataFrame:
         return T.read_or_empty(self.spark, self.warehouse.file_ledger, T.FILE_LEDGER_SCHEMA)
 
@@ -74,7 +80,7 @@ class IntakeJob:
         if decisions is None:
             i = self.inputs
             decisions = landing.listing_outcomes(i.files, self.seen(), self.file_ledger(), i.headers, i.rows,
-                                                 self.landing_settings)
+                                                 self.landing_settings, self.known_contents())
         return stage(self.spark, decisions, "decisions")
 
     # ------------------------------------------------------------ Bronze
@@ -121,6 +127,8 @@ class IntakeJob:
         s = self.landing_settings
         wh = self.warehouse
         clock = s.run_clock
+        decided = decisions.filter(F.col("outcome").isin(*C.ROUTE_PREFIXES))
+        T.write_events(decided.select(*T.CONTENTS_SCHEMA.names), wh.contents, self.run_part, "0_decided")
         loaded = decisions.filter(F.col("outcome") == C.OUTCOME_LOADED)
         source_rows = landing.rows_of(self.inputs.rows, loaded).groupBy(F.col("source_file").alias("object_key")).agg(
             F.count(F.lit(1)).alias("source_row_count"))
@@ -130,20 +138,17 @@ class IntakeJob:
             T.write_events(self._ledger_events(loaded, C.STATUS_RUNNING, clock, None, source_rows),
                            wh.file_ledger, self.run_part, "1_running")
             bronze = bronze_ops.stamp_lineage(self.inputs.rows, loaded, s).select(*bronze_ops.BRONZE_COLUMNS)
-            T.overwrite_partitions(bronze, wh.bronze, T.BRONZE_PARTITIONS)
-            written = (
-                self.spark.read.parquet(wh.bronze)
-                .join(loaded.select("batch_id", F.col("source_file_name").alias("source_file")), B, "left_semi")
-                .groupBy(*B).agg(F.count(F.lit(1)).alias("bronze_row_count"))
-            )
+            T.overwrite_batches(bronze, wh.bronze)
+            keys = loaded.select("batch_id", F.col("source_file_name").alias("source_file"))
+            written = T.read_batches(self.spark, wh.bronze, keys).groupBy(*B).agg(
+                F.count(F.lit(1)).alias("bronze_row_count"))
         success = self._ledger_events(loaded, C.STATUS_SUCCESS, clock, clock, source_rows, written)
         dups = self._ledger_events(decisions.filter(F.col("outcome") == C.OUTCOME_DUPLICATE),
                                    C.STATUS_DUPLICATE, clock, clock)
         failed = self._ledger_events(decisions.filter(F.col("outcome") == C.OUTCOME_VALIDATION_FAILED),
                                      C.STATUS_FAILED, clock, clock)
         T.write_events(success.unionByName(dups).unionByName(failed), wh.file_ledger, self.run_part, "2_final")
-        handled = decisions.filter(F.col("outcome").isin(*C.ROUTE_PREFIXES)).select(
-            "run_key", F.lit(clock).cast("timestamp").alias("recorded_at"))
+        handled = decided.select("run_key", F.lit(clock).cast("timestamp").alias("recorded_at"))
         T.write_events(handled, wh.seen, self.run_part, "3_seen")
         return written
 
@@ -152,15 +157,13 @@ class IntakeJob:
     def build_silver(self) -> DataFrame:
         """Score every committed Bronze batch that has no successful Silver ledger row."""
         wh = self.warehouse
-        if not T.exists(self.spark, wh.bronze):
+        clock = self.landing_settings.run_clock
+        # Staged, since this run's events may replace files of the ledgers while later steps run.
+        pending = stage(self.spark, unprocessed_batches(
+            committed_batches(self.own_file_ledger()), committed_batches(self.silver_ledger())), "silver-pending")
+        if pending.isEmpty():
             return self.spark.createDataFrame([], "batch_id string, source_file string, silver_rows bigint")
-        s = self.landing_settings
-        clock = s.run_clock
-        # Staged, since this run's events may replace files of the ledger while later steps run.
-        done = stage(self.spark, self.silver_ledger().filter(F.col("status") == C.STATUS_SUCCESS).select(
-            "batch_id", F.col("source_file_name").alias("source_file")), "silver-done")
-        bronze = unprocessed_batches(
-            committed_batches(self.spark.read.parquet(wh.bronze), self.own_file_ledger()), done, B)
+        bronze = T.read_batches(self.spark, wh.bronze, pending)
         ledger = stage(self.spark, silver_ops.silver_batch_ledger(bronze), "silver-ledger")
         base = ledger.select(
             F.col("source_file").alias("source_file_name"), "source_s3_uri", "batch_id",
@@ -178,8 +181,8 @@ class IntakeJob:
         T.write_events(running, wh.silver_ledger, batch_part, "1_running")
         flagged = stage(self.spark, silver_ops.flagged_records(bronze), "flagged")
         silver = silver_ops.silver_from_flagged(flagged, self.risk_settings)
-        T.overwrite_partitions(silver, wh.silver, T.BRONZE_PARTITIONS)
-        T.overwrite_partitions(silver_ops.quarantine_invalid_rows(flagged), wh.quarantine, T.BRONZE_PARTITIONS)
+        T.overwrite_batches(silver, wh.silver)
+        T.overwrite_batches(silver_ops.quarantine_invalid_rows(flagged), wh.quarantine)
         success = ledger.select(
             F.col("source_file").alias("source_file_name"), "source_s3_uri", "batch_id",
             F.concat(F.lit("silver_"), F.col("batch_id")).alias("pipeline_run_id"),
@@ -194,43 +197,37 @@ class IntakeJob:
     # ------------------------------------------------------------ publish
 
     def publish(self) -> DataFrame:
-        """Copy each successful Silver batch once to RAW; an empty batch fails, a batch
-        with any row already in RAW is skipped; then RAW is checked against Silver."""
+        """Copy each scored batch once to RAW and compare the copy with Silver.
+
+        Batches published before are skipped and not read again. A batch without Silver rows,
+        or one whose copy differs, stops the load; the other batches are published first."""
         wh = self.warehouse
-        batches = self.silver_ledger().filter(F.col("status") == C.STATUS_SUCCESS).groupBy(
-            "batch_id", F.col("source_file_name").alias("source_file")
-        ).agg(F.max("silver_row_count").alias("_expected"))
-        if T.exists(self.spark, wh.raw):
-            in_raw = self.spark.read.parquet(wh.raw).groupBy(*B).agg(F.count(F.lit(1)).alias("_raw_before"))
-        else:
-            in_raw = self.spark.createDataFrame([], "batch_id string, source_file string, _raw_before bigint")
-        plan = stage(self.spark, batches.join(in_raw, B, "left").select(
-            *B, "_expected",
-            F.when(F.coalesce("_expected", F.lit(0)) == 0, F.lit("FAILED"))
-            .when(F.coalesce("_raw_before", F.lit(0)) > 0, F.lit("SKIPPED"))
-            .otherwise(F.lit("PUBLISHED")).alias("action"),
-        ), "publish-plan")
-        to_copy = plan.filter(F.col("action") == "PUBLISHED").select(*B)
-        if T.exists(self.spark, wh.silver):
-            silver = self.spark.read.parquet(wh.silver)
-            rows = silver.join(to_copy, B, "left_semi").select(*silver_ops.SILVER_COLUMNS)
-            T.overwrite_partitions(rows, wh.raw, T.BRONZE_PARTITIONS)
-            raw = self.spark.read.parquet(wh.raw).select(*silver_ops.SILVER_COLUMNS)
-            check = quality.reconcile_published(silver.join(plan.select(*B), B, "left_semi"),
-                                                raw.join(plan.select(*B), B, "left_semi"))
-        else:
-            check = self.spark.createDataFrame(
-                [], "batch_id string, source_file string, silver_rows bigint, raw_rows bigint, check_status string")
-        result = stage(self.spark, plan.join(check, B, "left").select(
-            *B,
-            F.coalesce("silver_rows", F.lit(0)).cast("bigint").alias("silver_row_count"),
-            F.coalesce("raw_rows", F.lit(0)).cast("bigint").alias("raw_row_count"),
-            "action", F.coalesce("check_status", F.lit("FAIL")).alias("check_status"),
-        ), "publish-result")
-        bad = result.filter((F.col("action") != "FAILED") & (F.col("check_status") != "PASS")).limit(1).collect()
-        if bad:
-            raise PublishError(f"RAW differs from Silver for batch {bad[0]['batch_id']}/{bad[0]['source_file']}")
-        return result.drop("check_status")
+        scored = self.silver_ledger().filter(F.col("status") == C.STATUS_SUCCESS).groupBy(
+            "batch_id", F.col("source_file_name").alias("source_file")).agg(F.max("silver_row_count").alias("expected"))
+        published = T.read_or_empty(self.spark, wh.published, T.PUBLISHED_SCHEMA)
+        before = stage(self.spark, published.select(*B, "row_count"), "published")
+        pending = stage(self.spark, scored.join(before.select(*B), B, "left_anti"), "publish-pending")
+        results = before.withColumn("action", F.lit("SKIPPED"))
+        if not pending.isEmpty():
+            filled = pending.filter(F.col("expected") > 0)
+            wrong = pending.filter(F.col("expected") == 0).select(*B)
+            if not filled.isEmpty():
+                silver = T.read_batches(self.spark, wh.silver, filled).select(*silver_ops.SILVER_COLUMNS)
+                T.overwrite_batches(silver, wh.raw)
+                copied = T.read_batches(self.spark, wh.raw, filled).select(*silver_ops.SILVER_COLUMNS)
+                check = stage(self.spark, filled.join(quality.reconcile_published(silver, copied), B, "left"), "publish-check")
+                right = (F.col("check_status") == "PASS") & (F.col("raw_rows") == F.col("expected"))
+                right = F.coalesce(right, F.lit(False))
+                good = check.filter(right).select(*B, F.col("raw_rows").alias("row_count"))
+                clock = F.lit(self.landing_settings.run_clock).cast("timestamp").alias("published_ts")
+                T.write_events(good.select(*B, "row_count", clock), wh.published, F.concat_ws("-", *B), "published")
+                wrong = wrong.unionByName(check.filter(~right).select(*B))
+                results = results.unionByName(good.withColumn("action", F.lit("PUBLISHED")))
+            if failed := wrong.limit(10).collect():
+                names = ", ".join(f"{r.batch_id}/{r.source_file}" for r in failed)
+                raise PublishError(f"no Silver rows, or RAW differs from Silver: {names}")
+        return results.select(*B, F.col("row_count").alias("silver_row_count"),
+                              F.col("row_count").alias("raw_row_count"), "action")
 
     # ------------------------------------------------------------ Gold
 
@@ -251,16 +248,18 @@ class IntakeJob:
         T.overwrite_table(daily, wh.gold(C.GOLD_DAILY))
         T.overwrite_table(buckets, wh.gold(C.GOLD_BUCKETS))
         T.overwrite_table(risk, wh.gold(C.GOLD_RISK_TIME))
+        T.overwrite_table(self._published_totals(), wh.gold_refresh)
         self.register_views()
         return self.gold_counts()
 
+    def _published_totals(self) -> DataFrame:
+        published = T.read_or_empty(self.spark, self.warehouse.published, T.PUBLISHED_SCHEMA)
+        return published.agg(F.count(F.lit(1)).alias("batch_count"), F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"))
+
     def gold_is_current(self) -> bool:
         """Whether the last refresh included all of RAW; a run may have stopped before it."""
-        wh = self.warehouse
-        if not T.exists(self.spark, wh.raw) or not T.exists(self.spark, wh.gold(C.GOLD_RISK_TIME)):
-            return False
-        check = quality.reconcile_gold_totals(self.spark.read.parquet(wh.raw), self.spark.read.parquet(wh.gold(C.GOLD_DAILY)))
-        return check.first()["check_status"] == "PASS"
+        refreshed = T.read_or_empty(self.spark, self.warehouse.gold_refresh, T.REFRESH_SCHEMA).first()
+        return refreshed is not None and refreshed == self._published_totals().first()
 
     def newest_batch(self, decided: DataFrame) -> tuple[str, str] | None:
         """The latest listed file that this warehouse has loaded, in this run or an earlier one."""

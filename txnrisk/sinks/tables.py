@@ -62,6 +62,34 @@ SILVER_LEDGER_SCHEMA = T.StructType([
     T.StructField("target_table", T.StringType()),
 ])
 
+# What every decided file holds, kept to recognise later copies (see operators.landing.file_contents).
+CONTENTS_SCHEMA = T.StructType([
+    T.StructField("object_key", T.StringType()),
+    T.StructField("etag", T.StringType()),
+    T.StructField("last_modified", T.TimestampType()),
+    T.StructField("content_line", T.StringType()),
+    T.StructField("content_rows", T.LongType()),
+    T.StructField("content_fp1", T.DecimalType(30, 0)),
+    T.StructField("content_fp2", T.DecimalType(30, 0)),
+])
+
+# Batches copied to RAW and checked, with their number of rows.
+PUBLISHED_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.StringType()),
+    T.StructField("source_file", T.StringType()),
+    T.StructField("row_count", T.LongType()),
+    T.StructField("published_ts", T.TimestampType()),
+])
+
+# What RAW held at the last Gold refresh.
+REFRESH_SCHEMA = T.StructType([
+    T.StructField("batch_count", T.LongType()),
+    T.StructField("row_count", T.LongType()),
+])
+
+# Up to this many batches are named in a filter, so that only their partitions are read.
+MOST_NAMED_BATCHES = 10_000
+
 EVENT_PARTITIONS = ("run_part", "step")
 
 
@@ -102,6 +130,18 @@ class Warehouse:
     def raw(self) -> str:
         return self.path("raw/transactions")
 
+    @property
+    def contents(self) -> str:
+        return self.path("ops/file_contents")
+
+    @property
+    def published(self) -> str:
+        return self.path("ops/published_batches")
+
+    @property
+    def gold_refresh(self) -> str:
+        return self.path("ops/gold_refresh")
+
     def gold(self, name: str) -> str:
         return self.path(f"gold/{name.lower()}")
 
@@ -132,6 +172,24 @@ def read_layer(spark: SparkSession, path: str, columns: tuple[str, ...]) -> Data
     return spark.read.parquet(path).select(*columns)
 
 
+def read_batches(spark: SparkSession, path: str, batches: DataFrame) -> DataFrame:
+    """Rows of the given batches of a layer table; other batches' partitions are not read.
+
+    Beyond MOST_NAMED_BATCHES, as in a first load of a long history, the keys are joined."""
+    keys = [F.col(c) for c in C.BATCH_KEY]
+    table, wanted = spark.read.parquet(path), batches.select(*keys).distinct()
+    named = [f"{b}/{f}" for b, f in wanted.limit(MOST_NAMED_BATCHES + 1).collect()]
+    if len(named) > MOST_NAMED_BATCHES:
+        return table.join(wanted, list(C.BATCH_KEY), "left_semi")
+    return table.filter(F.concat_ws("/", *keys).isin(named))
+
+
+def overwrite_batches(df: DataFrame, path: str) -> None:
+    """Replace the batches in `df`. Rows are brought together by batch first, so that a batch
+    gets few files; adaptive execution splits large batches over several tasks."""
+    overwrite_partitions(df.hint("rebalance", *[F.col(c) for c in C.BATCH_KEY]), path, C.BATCH_KEY)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: tuple[str, ...]) -> None:
     """Replace exactly the partitions present in `df` (dynamic partition overwrite)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -147,6 +205,3 @@ def write_events(df: DataFrame, path: str, run_part: str | Column, step: str) ->
 
 def overwrite_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
-
-
-BRONZE_PARTITIONS = C.BATCH_KEY
