@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 
 def ordered_position(df: DataFrame, coarse: Column, order: Sequence[Column], name: str,
-                     partition: Sequence[str] = ()) -> DataFrame:
+                     partition: Sequence[str] = (), kind: str = "int") -> DataFrame:
     """Add `name` = 1, 2, ... in `order` (within `partition`), like `row_number()`.
 
     `coarse` must be non-decreasing along `order` (for example the day of a timestamp
@@ -37,7 +37,7 @@ def ordered_position(df: DataFrame, coarse: Column, order: Sequence[Column], nam
     numbered = tagged.withColumn("_inner", F.row_number().over(inner))
     return (
         numbered.join(offsets, [*part, "_coarse"])
-        .withColumn(name, (F.col("_offset") + F.col("_inner")).cast("int"))
+        .withColumn(name, (F.col("_offset") + F.col("_inner")).cast(kind))
         .drop("_coarse", "_offset", "_inner")
     )
 

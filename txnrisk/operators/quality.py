@@ -3,10 +3,11 @@ small table (one row per batch, or one row) with the figures and a PASS/FAIL sta
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk import config as C
+from txnrisk.functions.expressions import priority_from_score
 
 B = list(C.BATCH_KEY)
 
@@ -130,3 +131,29 @@ def quarantine_summary(flagged: DataFrame) -> DataFrame:
     quality."""
     return flagged.filter(F.col("validation_status") == "INVALID").groupBy(*B, "validation_reason").agg(
         F.count(F.lit(1)).alias("record_count"))
+
+
+def risk_band_validation(published: DataFrame) -> DataFrame:
+    """Per review score, also those without rows: how much historical fraud it holds, and which
+    share of all rows (workload) and of all fraud lies at this score or above.
+
+    The label never feeds the score, so this shows in retrospect what the rules would have caught."""
+    most = (C.WEIGHT_RAPID_REPEAT + C.WEIGHT_REPEATED_PATTERN + C.WEIGHT_EXTREME_AMOUNT + C.WEIGHT_OUTLIER
+            + C.WEIGHT_CONTEXT)
+    found = published.groupBy("review_score").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("fraud_label") == "Fraud").alias("_fraud"))
+    scores = published.sparkSession.range(most + 1).select(F.col("id").cast("int").alias("review_score"))
+    # One row per score from here on.
+    above = Window.partitionBy(F.lit(0)).orderBy(F.desc("review_score"))
+    everything = Window.partitionBy(F.lit(0))
+
+    def share(name: str) -> F.Column:
+        return F.lit(100.0) * F.sum(name).over(above) / F.nullif(F.sum(name).over(everything), F.lit(0))
+
+    counted = scores.join(found, "review_score", "left").fillna(0, ["_n", "_fraud"])
+    return counted.select(
+        "review_score", priority_from_score(F.col("review_score")).alias("review_priority"),
+        F.col("_n").alias("transaction_count"), F.col("_fraud").alias("historical_fraud_count"),
+        (F.lit(100.0) * F.col("_fraud") / F.nullif(F.col("_n"), F.lit(0))).alias("historical_fraud_percentage"),
+        share("_n").alias("workload_percentage"), share("_fraud").alias("fraud_captured_percentage"),
+    )

@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 
 from txnrisk import config as C
 from txnrisk.functions.expressions import priority_rank
-from txnrisk.operators import approx, gold, landing, ledger, quality
+from txnrisk.operators import approx, deliveries, gold, landing, ledger, quality
 from txnrisk.operators import bronze as bronze_ops
 from txnrisk.operators import queue as q
 from txnrisk.operators import silver as silver_ops
 from txnrisk.operators.ordering import first_rows_per_group
 from txnrisk.plans.dedupe_loader import dedupe_bronze_rows
 from txnrisk.plans.flow import IntakeFlow
-from txnrisk.plans.runner import IntakeJob
+from txnrisk.plans.runner import IntakeJob, run_weeks
 from txnrisk.session import configure, new_run_dir
+from txnrisk.sinks.export import export_queue, read_queue_export
 from txnrisk.sinks.tables import Warehouse
 from txnrisk.sources.tables import LandingInputs, read_table
 
@@ -222,8 +223,12 @@ def published_batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_published(spark: SparkSession, data_dir: str) -> DataFrame:
-    flow = _flow(spark, data_dir)
-    return quality.reconcile_published(flow.silver, flow.raw)
+    """Run the intake into a fresh warehouse and compare its written Silver and RAW tables."""
+    job = _job(spark, data_dir, "warehouse")
+    job.load_bronze(job.decide())
+    job.build_silver()
+    job.publish()
+    return quality.reconcile_published(*(spark.read.parquet(t) for t in (job.warehouse.silver, job.warehouse.raw)))
 
 
 def reconcile_gold_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,6 +279,22 @@ def top_risk_time_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.top_risk_time_cells(_flow(spark, data_dir).risk_time)
 
 
+def risk_band_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.risk_band_validation(_flow(spark, data_dir).raw)
+
+
+# ---------------------------------------------------------------- deliveries
+
+def restated_daily_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    flow = _flow(spark, data_dir)
+    return deliveries.restated_daily_figures(flow.dated, flow.loaded_files)
+
+
+def overlapping_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    flow = _flow(spark, data_dir)
+    return deliveries.overlapping_deliveries(flow.dated, flow.loaded_files)
+
+
 # ---------------------------------------------------------------- review queue
 
 def normalize_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,6 +305,13 @@ def filter_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.filter_queue(_flow(spark, data_dir).queue, **SAMPLE_FILTER)
 
 
+def export_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the whole queue as CSV files to a fresh folder, and read them back in order."""
+    rows, path = q.normalize_queue(_flow(spark, data_dir).queue), new_run_dir(spark, "queue-export")
+    export_queue(rows, path)
+    return read_queue_export(spark, path, rows.schema)
+
+
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.filter_domains(_flow(spark, data_dir).queue)
 
@@ -380,6 +408,11 @@ def process_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _job(spark, data_dir, "warehouse").run()
 
 
+def run_weekly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the intake once for every week of arrivals into one fresh warehouse; one row per run."""
+    return run_weeks(spark, _inputs(spark, data_dir), Warehouse(new_run_dir(spark, "weekly-warehouse")))
+
+
 def publish_silver_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and score the landing files into a fresh warehouse, then publish every Silver
     batch to RAW; one row per batch with both counts and the action taken."""

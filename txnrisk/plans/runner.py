@@ -14,7 +14,7 @@ run writes nothing new.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -319,3 +319,34 @@ def report(decided: DataFrame, bronze_rows: DataFrame, silver_rows: DataFrame) -
             landing.route_key(F.col("object_key"), F.col("outcome")).alias("routed_key"),
         )
     )
+
+
+WEEKLY_SCHEMA = ("week_start date, loaded_files bigint, duplicate_files bigint, rejected_files bigint, bronze_rows bigint, "
+                 "silver_rows bigint, raw_rows_total bigint, gold_days bigint, gold_transactions bigint")
+
+
+def run_weeks(spark: SparkSession, inputs: LandingInputs, warehouse: T.Warehouse,
+              settings: C.LandingSettings = C.DEFAULT_LANDING) -> DataFrame:
+    """One run for every calendar week in which files arrived, oldest first, all into the same
+    warehouse. Each run sees the listing as it was at the end of its week.
+
+    Returns one row per run: what it did with its files, the rows that it added, and what RAW
+    and the daily Gold summary hold after it. A week that was run before adds nothing."""
+    configure(spark)
+    listed = inputs.files.filter(~F.col("object_key").endswith("/"))
+    monday = F.date_trunc("week", "last_modified").cast("date")
+    weeks = sorted(r["week"] for r in listed.select(monday.alias("week")).distinct().collect())
+    figures = []
+    for week in weeks:
+        files = inputs.files.filter(monday <= F.lit(week))
+        job = IntakeJob(spark, replace(inputs, files=files), warehouse, run_part=f"week-{week}", landing_settings=settings)
+        counts = [F.count_if(F.col("outcome") == o) for o in (C.OUTCOME_LOADED, C.OUTCOME_DUPLICATE, C.OUTCOME_VALIDATION_FAILED)]
+        rows = [F.coalesce(F.sum(c), F.lit(0)) for c in ("bronze_rows", "silver_rows")]
+        done = job.run().agg(*counts, *rows).first()
+        held, daily = 0, (0, 0)
+        if T.exists(spark, warehouse.raw):
+            held = spark.read.parquet(warehouse.raw).count()
+            daily = spark.read.parquet(warehouse.gold(C.GOLD_DAILY)).agg(
+                F.count(F.lit(1)), F.coalesce(F.sum("transaction_count"), F.lit(0))).first()
+        figures.append((week, *done, held, *daily))
+    return spark.createDataFrame(figures, WEEKLY_SCHEMA)
