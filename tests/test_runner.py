@@ -2,6 +2,7 @@
 Gold adds up, and a second run writes nothing."""
 
 import os
+import re
 from dataclasses import replace
 
 from pyspark.sql import functions as F
@@ -91,3 +92,51 @@ def test_dedupe_loader_refuses_loaded_names(spark, data_dir):
     assert spark.read.parquet(wh.bronze).count() == n
     assert again[name].status == "FAILED"
     assert "already loaded" in again[name].error_message
+
+
+def test_weekly_runs_and_a_copy_in_a_later_week(spark, data_dir):
+    """Weeks that end as one run would, with a renamed copy of a loaded file two weeks later; a
+    repeated week adds nothing, and only pending batches are read."""
+    from txnrisk.plans.runner import run_weeks
+    from txnrisk.sinks import tables as T
+
+    inputs = LandingInputs.load(spark, os.path.join(data_dir, "sf0.001"))
+    accepted = Q.landing_outcomes(spark, os.path.join(data_dir, "sf0.001")).where("outcome = 'LOADED'").select("object_key")
+    first = inputs.files.join(accepted, "object_key").orderBy("last_modified").limit(1)
+    key, copy = first.first().object_key, "landing/copy.csv"
+    later = first.withColumn("object_key", F.lit(copy)).withColumn("etag", F.lit('"feedfeedfeedfeed"')).withColumn(
+        "last_modified", F.col("last_modified") + F.expr("interval 14 days")).select(inputs.files.columns)
+    headers, rows = (t.where(F.col(c) == key) for t, c in ((inputs.headers, "object_key"), (inputs.rows, "source_file")))
+    small = LandingInputs(
+        first.select(inputs.files.columns).unionByName(later),
+        headers.unionByName(headers.withColumn("object_key", F.lit(copy))),
+        rows.unionByName(rows.withColumn("source_file", F.lit(copy))), inputs.ledger, inputs.seen)
+    wh = Warehouse(new_run_dir(spark, "test-weeks"))
+    weeks = run_weeks(spark, small, wh).orderBy("week_start").collect()
+    assert [(w.loaded_files, w.duplicate_files, w.rejected_files) for w in weeks] == [(1, 0, 0), (0, 1, 0)]
+    assert weeks[0].silver_rows == weeks[1].raw_rows_total == weeks[1].gold_transactions > 0 == weeks[1].silver_rows
+
+    again = run_weeks(spark, small, wh).collect()
+    assert sum(w.bronze_rows + w.silver_rows + w.duplicate_files for w in again) == 0
+    plan = T.read_batches(spark, wh.bronze, spark.createDataFrame([("other", "f")], "batch_id string, source_file string"))
+    assert plan.count() == 0
+    assert re.search(r"PartitionFilters: \[[^]]*concat_ws", plan._jdf.queryExecution().toString())
+
+
+def test_empty_batch_stops_the_load(spark):
+    """A file of invalid rows only, made up for the test: Gold is not refreshed."""
+    import pytest
+    from helpers import bronze_rows
+
+    from txnrisk.plans.runner import PublishError
+    from txnrisk.sinks import tables as T
+
+    wh = Warehouse(new_run_dir(spark, "test-empty"))
+    T.overwrite_batches(bronze_rows(spark, [{"amount": -5.0, "class": 0, "time": 1.0}]), wh.bronze)
+    event = {"source_file_name": "f.csv", "batch_id": "s3_aaaaaaaaaaaa", "status": "SUCCESS"}
+    T.write_events(spark.createDataFrame([event], T.FILE_LEDGER_SCHEMA), wh.file_ledger, "run", "2_final")
+    job = IntakeJob(spark, None, wh)
+    job.build_silver()
+    with pytest.raises(PublishError, match="f.csv"):
+        job.publish()
+    assert not job.gold_is_current()
