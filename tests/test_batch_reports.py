@@ -85,6 +85,7 @@ def test_filter_queue(queue, conditions, expected):
 
 
 def test_saved_filter_summaries(matches, requests):
+    matches = q.cells_of_matches(matches)
     assert table(q.queue_kpis(matches, requests), "*") == {(1, 6, D("1840.00"), 3, 2, 2), (2, 0, D("0.00"), 0, 0, 0)}
     assert table(q.priority_snapshot(matches, requests), "*") == {
         (1, "High", 3, D("1800.00")), (1, "Medium", 2, D("40.00")), (1, "Low", 1, D("0.00")),

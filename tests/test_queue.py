@@ -59,7 +59,7 @@ def test_kpis_cover_every_request_and_zero_fill(spark, data_dir):
     d = os.path.join(data_dir, "sf0.001")
     queue = IntakeFlow(LandingInputs.load(spark, d)).queue
     requests = read_table(spark, d, "queue_requests")
-    matches = q.match_requests(spark, queue, requests)
+    matches = q.match_cells(spark, queue, requests)
     kpis = q.queue_kpis(matches, requests)
     assert kpis.count() == requests.count()
     snap = q.priority_snapshot(matches, requests)
@@ -72,6 +72,22 @@ def test_kpis_cover_every_request_and_zero_fill(spark, data_dir):
     assert all(abs(r.p - 100.0) < 1e-6 or r.p == 0.0 for r in sums)
 
 
+def test_cells_give_the_figures_of_single_rows(spark, data_dir):
+    """Counts, amounts and extremes by request, day and category, for all saved filters."""
+    d = os.path.join(data_dir, "sf0.01")
+    queue = IntakeFlow(LandingInputs.load(spark, d)).queue
+    requests = read_table(spark, d, "queue_requests")
+    exact = requests.withColumn("amount_min", F.when(F.col("request_id") % 3 == 0, F.lit(9.99)).otherwise(F.col("amount_min")))
+    keys = ["request_id", "transaction_date", "review_priority", "amount_range", "time_segment"]
+
+    def figures(cells):
+        return {tuple(r) for r in cells.groupBy(*keys).agg(F.sum("n"), F.sum("amount"), F.min("low_amount"), F.max("high_amount")).collect()}
+
+    cells = q.match_cells(spark, queue, exact)
+    assert figures(cells) == figures(q.cells_of_matches(q.match_requests(spark, queue, exact)))
+    assert {r.request_id for r in cells.select("request_id").distinct().collect()}
+
+
 def test_invalid_and_blank_search(spark):
     # Made-up ids for the test.
     queue = spark.createDataFrame(

@@ -7,6 +7,11 @@ expanded to the category combinations it accepts (at most 3 x 4 x 2 x 5 = 120, b
 every category comes from a fixed vocabulary), so the join emits only rows whose
 categories match, and the remaining range and id conditions are filters on those pairs.
 No request is compared with every queue row.
+
+Figures need no single rows. The queue is first reduced to cells of equal categories, date and
+rapid-repeat flag whose amounts lie between the same two bounds of the saved filters. A filter
+accepts a cell whole or not at all, so figures from cells are exact, and the cells are few
+however long the queue is. Only filters with an id search are matched on rows.
 """
 
 from __future__ import annotations
@@ -15,6 +20,7 @@ import math
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -68,19 +74,23 @@ def valid_patterns(spark: SparkSession, patterns: Sequence[str]) -> set[str]:
         try:
             one.select(F.lit("x").rlike("(?i)" + p)).collect()
             ok.add(p)
-        except Exception:
-            continue
+        except PySparkException as error:
+            if error.getCondition() != "INVALID_PARAMETER_VALUE.PATTERN":
+                raise
     return ok
 
 
-def id_search_condition(id_col: Column, search: Column, valid: Sequence[str]) -> Column:
-    """True when the trimmed search is blank, or when the id contains it as a
-    case-insensitive regular expression; an invalid expression matches nothing."""
+def id_search_condition(found: Column, search: Column) -> Column:
+    """True when the trimmed search is blank, or when it is among the searches `found` in an id."""
     s = strip_text(search)
-    blank = search.isNull() | (s == "")
-    ok = s.isin(list(valid)) if valid else F.lit(False)
-    return F.when(blank, F.lit(True)).when(ok, F.regexp_like(id_col, F.concat(F.lit("(?i)"), s))).otherwise(
-        F.lit(False))
+    return F.coalesce(s == "", F.lit(True)) | F.array_contains(found, s)
+
+
+def searches_found(id_col: Column, valid: Sequence[str]) -> Column:
+    """Which of the search texts an id contains, each read as a case-insensitive regular
+    expression. Every text is a constant pattern, compiled once; an invalid one matches nothing."""
+    hits = [F.when(id_col.rlike("(?i)" + p), F.lit(p)) for p in valid]
+    return F.array_compact(F.array(*hits)) if hits else F.array().cast("array<string>")
 
 
 # ---------------------------------------------------------------- single filter (dashboard)
@@ -170,8 +180,9 @@ def match_requests(spark: SparkSession, queue: DataFrame, requests: DataFrame,
     ]
     valid = valid_patterns(spark, patterns)
     combos = broadcast_if_bounded(request_combinations(requests), max_broadcast_rows)
-    keys = [queue[col] == combos[f"_m_{col}"] for _, col, _ in CATEGORY_DOMAINS]
-    joined = queue.join(combos, keys)
+    searched = queue.withColumn("_found", searches_found(F.col("review_transaction_id"), sorted(valid)))
+    keys = [searched[col] == combos[f"_m_{col}"] for _, col, _ in CATEGORY_DOMAINS]
+    joined = searched.join(combos, keys)
     day = F.to_date(joined["transaction_time"])
     amt = joined["transaction_amount"]
     cond = (
@@ -179,24 +190,76 @@ def match_requests(spark: SparkSession, queue: DataFrame, requests: DataFrame,
         & (joined["date_to"].isNull() | (day <= joined["date_to"]))
         & (joined["amount_min"].isNull() | (amt >= joined["amount_min"]))
         & (joined["amount_max"].isNull() | (amt <= joined["amount_max"]))
-        & id_search_condition(joined["review_transaction_id"], joined["id_search"], sorted(valid))
+        & id_search_condition(joined["_found"], joined["id_search"])
     )
-    return joined.filter(cond).select("request_id", "rows_wanted", *[queue[c] for c in queue.columns])
+    return joined.filter(cond).select("request_id", "rows_wanted", *[searched[c] for c in queue.columns])
+
+
+CELL = ("review_priority", "time_segment", "time_window", "amount_range", "transaction_date", "rapid_repeat_indicator")
+
+
+def _cells(counted: DataFrame, *keys: str) -> DataFrame:
+    """Cells with n rows, their amount, and the least and greatest amount; `counted` has one row
+    for each key and amount, with its number of rows."""
+    amount = F.col("transaction_amount")
+    return counted.groupBy(*keys).agg(
+        F.sum("_n").alias("n"), F.sum((amount * F.col("_n")).cast("decimal(28,2)")).alias("amount"),
+        F.min(amount).alias("low_amount"), F.max(amount).alias("high_amount"))
+
+
+def cells_of_matches(matches: DataFrame) -> DataFrame:
+    """The cells of single matching rows."""
+    counted = matches.withColumn("transaction_date", F.to_date("transaction_time")).withColumn("_n", F.lit(1))
+    return _cells(counted, "request_id", *CELL)
+
+
+def match_cells(spark: SparkSession, queue: DataFrame, requests: DataFrame,
+                max_broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Cells of the queue that meet each request's filter: request_id, the CELL columns, n,
+    amount, low_amount and high_amount."""
+    searching = F.coalesce(strip_text(F.col("id_search")) != "", F.lit(False))
+    plain = requests.filter(~searching)
+    # Saved filters are a small table, and so are their distinct bounds.
+    bounds = sorted({b for r in plain.select("amount_min", "amount_max").distinct().collect() for b in r if b is not None})
+    amounts = queue.withColumn("transaction_date", F.to_date("transaction_time")).groupBy(*CELL, "transaction_amount").agg(
+        F.count(F.lit(1)).alias("_n"))
+    amount = F.col("transaction_amount")
+    # Bounds below and up to an amount: equal numbers mean the same side of every bound.
+    known = F.array(*map(F.lit, bounds)) if bounds else F.array().cast("array<double>")
+    band = F.size(F.filter(known, lambda b: b < amount)) + F.size(F.filter(known, lambda b: b <= amount))
+    cube = _cells(amounts.withColumn("_band", band), *CELL, "_band")
+
+    combos = broadcast_if_bounded(request_combinations(plain), max_broadcast_rows)
+    joined = cube.join(combos, [cube[col] == combos[f"_m_{col}"] for _, col, _ in CATEGORY_DOMAINS])
+    day = F.col("transaction_date")
+    from_cube = joined.filter(
+        (F.col("date_from").isNull() | (day >= F.col("date_from"))) & (F.col("date_to").isNull() | (day <= F.col("date_to")))
+        & (F.col("amount_min").isNull() | (F.col("low_amount") >= F.col("amount_min")))
+        & (F.col("amount_max").isNull() | (F.col("high_amount") <= F.col("amount_max"))))
+    columns = ["request_id", *CELL, "n", "amount", "low_amount", "high_amount"]
+    if requests.filter(searching).isEmpty():
+        return from_cube.select(columns)
+    found = match_requests(spark, queue, requests.filter(searching), max_broadcast_rows)
+    return from_cube.select(columns).unionByName(cells_of_matches(found).select(columns))
+
+
+def _rows_with(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("n")).otherwise(0))
 
 
 def _zero_amount() -> Column:
     return F.lit(0).cast("decimal(28,2)")
 
 
-def queue_kpis(matches: DataFrame, requests: DataFrame) -> DataFrame:
+def queue_kpis(cells: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request, also without matches: count, total amount, High and Medium counts,
     rapid repeats."""
-    agg = matches.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("transaction_count"),
-        F.sum("transaction_amount").alias("total_amount"),
-        F.count_if(F.col("review_priority") == "High").alias("high_count"),
-        F.count_if(F.col("review_priority") == "Medium").alias("medium_count"),
-        F.count_if(F.col("rapid_repeat_indicator")).alias("rapid_repeat_count"),
+    agg = cells.groupBy("request_id").agg(
+        F.sum("n").alias("transaction_count"),
+        F.sum("amount").alias("total_amount"),
+        _rows_with(F.col("review_priority") == "High").alias("high_count"),
+        _rows_with(F.col("review_priority") == "Medium").alias("medium_count"),
+        _rows_with(F.col("rapid_repeat_indicator")).alias("rapid_repeat_count"),
     )
     return requests.select("request_id").join(agg, "request_id", "left").select(
         "request_id",
@@ -211,11 +274,11 @@ def _with_domain(requests: DataFrame, name: str, values: Sequence[str]) -> DataF
     return requests.select("request_id", F.explode(F.array(*[F.lit(v) for v in values])).alias(name))
 
 
-def priority_snapshot(matches: DataFrame, requests: DataFrame) -> DataFrame:
+def priority_snapshot(cells: DataFrame, requests: DataFrame) -> DataFrame:
     """Count and amount per priority, always the three priorities per request."""
-    agg = matches.groupBy("request_id", "review_priority").agg(
-        F.count(F.lit(1)).alias("transaction_count"),
-        F.sum("transaction_amount").alias("transaction_amount"),
+    agg = cells.groupBy("request_id", "review_priority").agg(
+        F.sum("n").alias("transaction_count"),
+        F.sum("amount").alias("transaction_amount"),
     )
     return _with_domain(requests, "review_priority", C.PRIORITIES).join(
         agg, ["request_id", "review_priority"], "left"
@@ -227,30 +290,30 @@ def priority_snapshot(matches: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def daily_volume(matches: DataFrame) -> DataFrame:
+def daily_volume(cells: DataFrame) -> DataFrame:
     """Count and amount per request and transaction date with matches."""
-    return matches.groupBy("request_id", F.to_date("transaction_time").alias("transaction_date")).agg(
-        F.count(F.lit(1)).alias("transaction_count"),
-        F.sum("transaction_amount").cast("decimal(28,2)").alias("transaction_amount"),
+    return cells.groupBy("request_id", "transaction_date").agg(
+        F.sum("n").alias("transaction_count"),
+        F.sum("amount").cast("decimal(28,2)").alias("transaction_amount"),
     )
 
 
-def priority_crosstab(matches: DataFrame, dimension: str = "time_segment") -> DataFrame:
+def priority_crosstab(cells: DataFrame, dimension: str = "time_segment") -> DataFrame:
     """Per request and `dimension` value with matches: High, Medium and Low counts."""
-    return matches.groupBy("request_id", dimension).agg(
-        *[F.count_if(F.col("review_priority") == p).alias(f"{p.lower()}_count") for p in C.PRIORITIES]
+    return cells.groupBy("request_id", dimension).agg(
+        *[_rows_with(F.col("review_priority") == p).alias(f"{p.lower()}_count") for p in C.PRIORITIES]
     )
 
 
-def priority_mix(matches: DataFrame,
+def priority_mix(cells: DataFrame,
                  dimensions: Sequence[str] = ("time_window", "transaction_date", "time_segment")) -> DataFrame:
     """Each priority's share of the matching rows of every dimension value (dates as ISO
     text). Rows are first reduced to counts per category cell, then stacked by dimension."""
-    cells = matches.groupBy(
-        "request_id", "time_window", F.to_date("transaction_time").alias("transaction_date"),
+    per_cell = cells.groupBy(
+        "request_id", "time_window", "transaction_date",
         "time_segment", "review_priority",
-    ).agg(F.count(F.lit(1)).alias("_n"))
-    stacked = cells.select(
+    ).agg(F.sum("n").alias("_n"))
+    stacked = per_cell.select(
         "request_id", "review_priority", "_n",
         F.explode(F.array(*[
             F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("dimension_value"))
@@ -279,15 +342,15 @@ def _money(col: Column) -> Column:
     return F.concat(F.lit("$"), F.format_number(col, 2))
 
 
-def amount_range_profile(matches: DataFrame, requests: DataFrame) -> DataFrame:
+def amount_range_profile(cells: DataFrame, requests: DataFrame) -> DataFrame:
     """All five amount buckets per request: count, amount, High count, smallest and
     largest amount, amount in thousands and a readable range label."""
-    agg = matches.groupBy("request_id", "amount_range").agg(
-        F.count(F.lit(1)).alias("transaction_count"),
-        F.sum("transaction_amount").alias("transaction_amount"),
-        F.count_if(F.col("review_priority") == "High").alias("high_count"),
-        F.min("transaction_amount").alias("low_amount"),
-        F.max("transaction_amount").alias("high_amount"),
+    agg = cells.groupBy("request_id", "amount_range").agg(
+        F.sum("n").alias("transaction_count"),
+        F.sum("amount").alias("transaction_amount"),
+        _rows_with(F.col("review_priority") == "High").alias("high_count"),
+        F.min("low_amount").alias("low_amount"),
+        F.max("high_amount").alias("high_amount"),
     )
     out = _with_domain(requests, "amount_range", C.AMOUNT_BUCKETS).join(
         agg, ["request_id", "amount_range"], "left"
@@ -306,10 +369,10 @@ def amount_range_profile(matches: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def amount_range_share(matches: DataFrame, requests: DataFrame) -> DataFrame:
+def amount_range_share(cells: DataFrame, requests: DataFrame) -> DataFrame:
     """Each bucket's percentage of the request's matching count and amount (ten rows per
     request; 0 when the request matched nothing)."""
-    prof = amount_range_profile(matches, requests)
+    prof = amount_range_profile(cells, requests)
     stacked = prof.select(
         "request_id", "amount_range",
         F.explode(F.array(

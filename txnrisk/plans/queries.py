@@ -350,50 +350,49 @@ def reconcile_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- saved filters
 
-def _matches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _cells(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     requests = read_table(spark, data_dir, "queue_requests")
-    matches = q.match_requests(spark, _flow(spark, data_dir).queue, requests)
-    return matches, requests
+    return q.match_cells(spark, _flow(spark, data_dir).queue, requests), requests
 
 
 def queue_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    m, r = _matches(spark, data_dir)
+    m, r = _cells(spark, data_dir)
     return q.queue_kpis(m, r)
 
 
 def priority_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    m, r = _matches(spark, data_dir)
+    m, r = _cells(spark, data_dir)
     return q.priority_snapshot(m, r)
 
 
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    m, _ = _matches(spark, data_dir)
+    m, _ = _cells(spark, data_dir)
     return q.daily_volume(m)
 
 
 def priority_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    m, _ = _matches(spark, data_dir)
+    m, _ = _cells(spark, data_dir)
     return q.priority_crosstab(m, "time_segment")
 
 
 def priority_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    m, _ = _matches(spark, data_dir)
+    m, _ = _cells(spark, data_dir)
     return q.priority_mix(m)
 
 
 def amount_range_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    m, r = _matches(spark, data_dir)
+    m, r = _cells(spark, data_dir)
     return q.amount_range_profile(m, r)
 
 
 def amount_range_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    m, r = _matches(spark, data_dir)
+    m, r = _cells(spark, data_dir)
     return q.amount_range_share(m, r)
 
 
 def top_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    m, _ = _matches(spark, data_dir)
-    return q.top_review_queue(m)
+    requests = read_table(spark, data_dir, "queue_requests")
+    return q.top_review_queue(q.match_requests(spark, _flow(spark, data_dir).queue, requests))
 
 
 # ---------------------------------------------------------------- writer jobs
