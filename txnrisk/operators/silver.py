@@ -39,6 +39,8 @@ SILVER_COLUMNS: tuple[str, ...] = (
     *C.LINEAGE_COLUMNS,
 )
 
+QUARANTINE_COLUMNS: tuple[str, ...] = (*B, "record_hash", "validation_reason", *C.SOURCE_COLUMNS)
+
 
 # ---------------------------------------------------------------- dedupe and validation
 
@@ -91,9 +93,7 @@ def validation_verdicts(bronze: DataFrame) -> DataFrame:
 
 def quarantine_invalid_rows(flagged: DataFrame) -> DataFrame:
     """Records that fail validation, with their source values as loaded."""
-    return flagged.filter(F.col("validation_status") == "INVALID").select(
-        *B, "record_hash", "validation_reason", *C.SOURCE_COLUMNS,
-    )
+    return flagged.filter(F.col("validation_status") == "INVALID").select(*QUARANTINE_COLUMNS)
 
 
 def standardize_valid_rows(flagged: DataFrame) -> DataFrame:

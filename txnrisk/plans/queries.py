@@ -9,6 +9,7 @@ defaults documented on each function.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from txnrisk.plans.flow import IntakeFlow
 from txnrisk.plans.runner import IntakeJob, run_weeks
 from txnrisk.session import configure, new_run_dir
 from txnrisk.sinks.export import export_queue, read_queue_export
-from txnrisk.sinks.tables import Warehouse
+from txnrisk.sinks.tables import Warehouse, exists, read_layer
 from txnrisk.sources.tables import LandingInputs, read_table
 
 B = list(C.BATCH_KEY)
@@ -54,6 +55,41 @@ def _inputs(spark: SparkSession, data_dir: str) -> LandingInputs:
     return LandingInputs.load(spark, data_dir)
 
 
+def _job(spark: SparkSession, data_dir: str, label: str) -> IntakeJob:
+    return IntakeJob(spark, _inputs(spark, data_dir), Warehouse(new_run_dir(spark, label)))
+
+
+def _run(spark: SparkSession, data_dir: str, layer: str) -> IntakeJob:
+    """The intake into a fresh warehouse, up to `layer`: bronze, silver, raw or gold."""
+    job = _job(spark, data_dir, "warehouse")
+    decided = job.decide()
+    job.load_bronze(decided)
+    if layer != "bronze":
+        job.build_silver()
+    if layer in ("raw", "gold"):
+        job.publish()
+    if layer == "gold":
+        job.refresh_gold(job.newest_batch(decided))
+    return job
+
+
+def _written(job: IntakeJob, table: str, columns: tuple[str, ...]) -> DataFrame:
+    """A layer table of the warehouse. Without any file to load it was not written, and is empty."""
+    found = read_layer(job.spark, getattr(job.warehouse, table), columns)
+    if found is not None:
+        return found
+    nothing = IntakeFlow(job.inputs, staged=False)
+    layers = {"bronze": lambda: nothing.bronze, "quarantine": lambda: silver_ops.quarantine_invalid_rows(nothing.flagged)}
+    return layers.get(table, lambda: nothing.silver)().select(*columns).limit(0)
+
+
+def _summary(spark: SparkSession, data_dir: str, name: str, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    job = _run(spark, data_dir, "gold")
+    if exists(spark, job.warehouse.gold(name)):
+        return spark.read.parquet(job.warehouse.gold(name))
+    return summarize(_written(job, "raw", silver_ops.SILVER_COLUMNS))
+
+
 # ---------------------------------------------------------------- intake
 
 def discover_new_files(spark: SparkSession, data_dir: str, start_after: datetime = WATCH_START) -> DataFrame:
@@ -101,8 +137,9 @@ def landing_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze rows of every file this run loads (lineage stamped with the run clock)."""
-    return _flow(spark, data_dir).bronze.select(*bronze_ops.BRONZE_COLUMNS)
+    """Load every new file into the Bronze table of a fresh warehouse, with ledger and cursor
+    entries; returns the table's rows (lineage stamped with the run clock)."""
+    return _written(_run(spark, data_dir, "bronze"), "bronze", bronze_ops.BRONZE_COLUMNS)
 
 
 def ingest_bronze_with_dedupe(spark: SparkSession, data_dir: str,
@@ -132,7 +169,8 @@ def unfinished_file_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- Silver
 
 def transform_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _flow(spark, data_dir).silver
+    """Load and score all new files; returns the written Silver table."""
+    return _written(_run(spark, data_dir, "silver"), "silver", silver_ops.SILVER_COLUMNS)
 
 
 def validation_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +181,8 @@ def validation_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver_ops.quarantine_invalid_rows(_flow(spark, data_dir).flagged)
+    """Load and score all new files; returns the written quarantine table."""
+    return _written(_run(spark, data_dir, "silver"), "quarantine", silver_ops.QUARANTINE_COLUMNS)
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +216,10 @@ def silver_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _flow(spark, data_dir).batch_ledger
+    """Load and score all new files; returns the SUCCESS events of the written batch ledger."""
+    done = _run(spark, data_dir, "silver").silver_ledger().filter(F.col("status") == C.STATUS_SUCCESS)
+    return done.withColumnRenamed("source_file_name", "source_file").select(
+        *B, "source_s3_uri", "bronze_row_count", "duplicate_rows_removed", "invalid_rows_removed", "silver_row_count", "status")
 
 
 def approx_amount_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,11 +266,8 @@ def published_batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_published(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the intake into a fresh warehouse and compare its written Silver and RAW tables."""
-    job = _job(spark, data_dir, "warehouse")
-    job.load_bronze(job.decide())
-    job.build_silver()
-    job.publish()
-    return quality.reconcile_published(*(spark.read.parquet(t) for t in (job.warehouse.silver, job.warehouse.raw)))
+    job = _run(spark, data_dir, "raw")
+    return quality.reconcile_published(*(_written(job, t, silver_ops.SILVER_COLUMNS) for t in ("silver", "raw")))
 
 
 def reconcile_gold_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,19 +278,23 @@ def reconcile_gold_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- Gold
 
 def fraud_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _flow(spark, data_dir).daily
+    """Run the intake up to the Gold refresh; returns the written summary."""
+    return _summary(spark, data_dir, C.GOLD_DAILY, gold.fraud_daily_summary)
 
 
 def amount_bucket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _flow(spark, data_dir).buckets
+    """Run the intake up to the Gold refresh; returns the written summary."""
+    return _summary(spark, data_dir, C.GOLD_BUCKETS, gold.amount_bucket_summary)
 
 
 def risk_time_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _flow(spark, data_dir).risk_time
+    """Run the intake up to the Gold refresh; returns the written summary."""
+    return _summary(spark, data_dir, C.GOLD_RISK_TIME, gold.risk_time_dashboard)
 
 
 def analyst_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _flow(spark, data_dir).queue
+    """Run the intake and return its view over the written RAW table; the view holds no copy."""
+    return gold.analyst_review_queue(_written(_run(spark, data_dir, "gold"), "raw", silver_ops.SILVER_COLUMNS))
 
 
 def gold_object_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -397,10 +440,6 @@ def top_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- writer jobs
 
-def _job(spark: SparkSession, data_dir: str, label: str) -> IntakeJob:
-    return IntakeJob(spark, _inputs(spark, data_dir), Warehouse(new_run_dir(spark, label)))
-
-
 def process_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole intake into a fresh warehouse under the shared folder; one row per
     listed object with its outcome, rows written and destination."""
@@ -415,11 +454,7 @@ def run_weekly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_silver_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and score the landing files into a fresh warehouse, then publish every Silver
     batch to RAW; one row per batch with both counts and the action taken."""
-    job = _job(spark, data_dir, "warehouse")
-    decided = job.decide()
-    job.load_bronze(decided)
-    job.build_silver()
-    return job.publish()
+    return _run(spark, data_dir, "silver").publish()
 
 
 def refresh_gold_objects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,11 +147,12 @@ class Warehouse:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table was written at `path`. Only a missing path means no; other errors are raised."""
+    """Whether rows were written at `path`. A missing path, or a folder that only empty writes
+    have left, means no; other errors are raised."""
     try:
         spark.read.parquet(path).schema
     except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return False
         raise
     return True
