@@ -205,7 +205,7 @@ def test_neighbours_against_all_pairs(spark):
 
 
 def test_neighbours_recall(spark, data_dir):
-    """Searching half of the rows finds nine tenths of the true neighbours."""
+    """Searching three fifths of the rows finds nine tenths of the true neighbours."""
     table = spark.read.parquet(os.path.join(data_dir, "sf0.1", "embeddings.parquet"))
     rows = [(r.vec_id, r.embedding) for r in table.where(neighbours.usable(F.col("embedding"))).collect()]
     ids, vectors = np.array([i for i, _ in rows]), np.array([v for _, v in rows], float)

@@ -8,7 +8,7 @@ undecided branch first, until its leaves hold SEARCHED_SHARE of the block
 are ranked by their exact cosine, and the best of all blocks are merged.
 
 Vectors without structure, as random ones in many dimensions, need a large share searched:
-half of a block gives a recall of about 0.96 on those, and more on clustered vectors.
+three fifths of a block give a recall of 0.94 to 0.97 on those, and more on clustered vectors.
 Queries are broadcast, QUERY_BLOCK of them at a time.
 """
 
@@ -29,9 +29,9 @@ NEIGHBOURS = 5
 QUERY_EVERY = 50
 BLOCK_ROWS = 8_192
 QUERY_BLOCK = 20_000
-TREES = 48
-LEAF_ROWS = 24
-SEARCHED_SHARE = 0.5
+TREES = 16
+LEAF_ROWS = 64
+SEARCHED_SHARE = 0.6
 LEAST_CANDIDATES = 1_000
 # Cosines that differ by less than this many decimals are ties.
 DECIMALS = 12
