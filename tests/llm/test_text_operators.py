@@ -5,6 +5,8 @@ import math
 import os
 import re
 import zlib
+from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -133,7 +135,64 @@ def test_context_probabilities_sum_to_one():
     context = np.uint64(0x61616161) << np.uint64(8)
     keys = context | np.arange(256, dtype=np.uint64)
     counts = np.bincount(seen.astype(int), minlength=256).astype(float)
-    assert (10 ** language_model.context_log10(keys, counts)).sum() == pytest.approx(1)
+    short = language_model.short_contexts(language_model.branch_sums(keys, counts))
+    assert (10 ** language_model.context_log10(keys, counts, short)).sum() == pytest.approx(1)
+
+
+def test_language_model_equals_a_direct_computation(spark):
+    """The weighted trees and the baseline, from their definitions with plain dictionaries."""
+    rows = [(i, t) for i, t in enumerate(["the cat sat", "The cat\tran", "a cat sat on the mat", "", None, "on the cat mat", "new words", "the cat sat"])]
+    depth, seen = language_model.DEPTH, Counter()
+    training = [(i, t or "") for i, t in rows if zlib.crc32(str(i).encode()) % 7 != 2]
+    assert 0 < len(training) < len(rows)
+
+    def decisions(text):
+        data = bytes(depth) + text.encode() + b"\0"
+        for at in range(depth, len(data)):
+            bits = f"{data[at]:08b}"
+            yield from ((data[at - depth:at], bits[:k], bits[k]) for k in range(8))
+
+    for _, text in training:
+        seen.update((before[depth - d:], bits, bit) for before, bits, bit in decisions(text) for d in range(depth + 1))
+
+    def kt(zeros, ones):
+        return math.exp(math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1)) / math.pi
+
+    longer = {(before, bits) for before, bits, _ in seen}
+
+    @cache
+    def evidence(before, bits):
+        own = kt(seen[before, bits, "0"], seen[before, bits, "1"])
+        if len(before) == depth:
+            return own, 1.0
+        below = math.prod(evidence(b, bits)[0] for b, s in longer if s == bits and len(b) == len(before) + 1 and b.endswith(before))
+        return (own + below) / 2, own / (own + below)
+
+    def probability(before, bits, bit):
+        guess = None
+        for d in range(depth, -1, -1):
+            context = before[depth - d:]
+            n, total = seen[context, bits, bit], seen[context, bits, "0"] + seen[context, bits, "1"]
+            if total or (d == 0 and guess is None):
+                here, share = (n + 0.5) / (total + 1), evidence(context, bits)[1]
+                guess = here if guess is None else share * here + (1 - share) * guess
+        return guess
+
+    tokens = Counter(w for _, t in training for w in [*t.lower().split(), None])
+    n, distinct = sum(tokens.values()), len(tokens)
+    got = {r.doc_id: r for r in language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        words = [*(text or "").lower().split(), None]
+        assert got[i].score == pytest.approx(sum(math.log10(probability(*d)) for d in decisions(text or "")))
+        assert got[i].base_score == pytest.approx(sum(math.log10((tokens[w] + 1) / (n + distinct + 1)) for w in words))
+        assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(words), sum(w in tokens for w in words), n)
+    assert language_model.score_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_language_model_beats_single_tokens_on_held_out_documents(spark, data_dir):
+    held_out = language_model.document_likelihood(spark, os.path.join(data_dir, "sf0.1")).where("held_out")
+    score, base = held_out.agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > base
 
 
 def test_leaks_are_found_with_words_substituted(spark):

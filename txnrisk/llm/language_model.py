@@ -1,6 +1,6 @@
 """Scores documents with a context-tree weighting model of their bytes, beside a unigram baseline.
 
-A byte is eight binary decisions. For each decision, every context of one to DEPTH preceding
+A byte is eight binary decisions. For each decision, every context of none to DEPTH preceding
 bytes keeps a Krichevsky-Trofimov estimate from the training documents. The estimates of
 all depths are mixed; a context's share is the evidence for it against that for its longer
 contexts. The sum of a text's logarithms is its code length.
@@ -9,7 +9,8 @@ The model grows with the corpus and is never held in one place:
 
 1. Documents are dealt out into blocks. A block names the distinct words and byte contexts
    that it needs, with their numbers in training documents.
-2. Spark adds these up. Contexts that end in the same byte are one tree and are weighed together.
+2. Spark adds these up. Contexts that end in the same two bytes are a branch and are weighed
+   together; of the shorter contexts, at most 65,536 sums over all branches are kept.
 3. Each block gets back the values that it asked for, and scores its documents with them.
 """
 
@@ -27,8 +28,9 @@ from txnrisk.llm.hashing import SLICE_CHARS, SPREAD, word_keys
 from txnrisk.sinks.staging import stage
 
 HELD_OUT = (7, 2)  # documents whose id has this remainder are not learned from
-DEPTH = 4
-BLOCK_BYTES = 32 << 20
+DEPTH = 5
+BRANCH = 2  # bytes that the contexts of a branch have in common at their end
+BLOCK_BYTES = 48 << 20
 MERGE_KEYS = 2_000_000
 
 _BYTE = np.uint64(8)
@@ -105,36 +107,78 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - shift
 
 
-def context_log10(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _decide(keys: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The last byte's first bits behind a one, and whether the next bit is set."""
+    symbol = keys & np.uint64(0xFF)
+    return symbol >> np.uint64(8 - bit) | np.uint64(1 << bit), (symbol >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
+
+
+def _short_node(keys: np.ndarray, decided: np.ndarray) -> np.ndarray:
+    """Number of a decision after the one byte before it."""
+    return (keys & np.uint64(0xFF00) | decided).astype(np.int64)
+
+
+def _weigh_branches(keys: np.ndarray, counts: np.ndarray, bit: int) -> tuple[np.ndarray, ...]:
+    """One decision of every key's last byte, by its contexts of BRANCH to DEPTH bytes.
+
+    Returns by key: the decision's probability, and whether training has seen the shortest of
+    the contexts. By such context: a key that has it, its zeros and ones, and the logarithm of its evidence."""
+    decided, value = _decide(keys, bit)
+    guess = seen = weighted = longer = None
+    for depth in range(DEPTH, BRANCH - 1, -1):
+        context = keys >> _BYTE & np.uint64((1 << (8 * depth)) - 1)
+        _, first, node = np.unique(context << _BYTE | decided, return_index=True, return_inverse=True)
+        ones, zeros = np.bincount(node, counts * value), np.bincount(node, counts * ~value)
+        own = _log_kt(zeros, ones)
+        here = (np.where(value, ones[node], zeros[node]) + 0.5) / (zeros + ones + 1)[node]
+        if longer is None:
+            guess, weighted = here, own
+        else:
+            both = np.logaddexp(own, np.bincount(node[longer], weighted, minlength=len(own)))
+            share = np.exp(own - both)[node]
+            guess, weighted = np.where(seen, share * here + (1 - share) * guess, here), both - np.log(2)
+        seen, longer = (zeros + ones)[node] > 0, first
+    return guess, seen, first, zeros, ones, weighted
+
+
+def branch_sums(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Zeros, ones and evidence of whole branches, added up by the byte before each decision."""
+    sums = np.zeros((3, 1 << 16))
+    for bit in range(8):
+        _, _, first, *values = _weigh_branches(keys, counts, bit)
+        node = _short_node(keys[first], _decide(keys[first], bit)[0])
+        sums += [np.bincount(node, v, minlength=1 << 16) for v in values]
+    return sums
+
+
+def short_contexts(sums: np.ndarray) -> list[np.ndarray]:
+    """For contexts of one byte and of none, by decision: the probability of a one, the context's
+    share against longer ones, and its number in training. `sums` are those of all branches."""
+    levels = []
+    zeros, ones, below = sums
+    for _ in range(2):
+        own = _log_kt(zeros, ones)
+        both = np.logaddexp(own, below)
+        levels.append(np.array([(ones + 0.5) / (zeros + ones + 1), np.exp(own - both), zeros + ones]))
+        zeros, ones, below = (x.reshape(-1, 256).sum(axis=0) for x in (zeros, ones, both - np.log(2)))
+    return levels
+
+
+def context_log10(keys: np.ndarray, counts: np.ndarray, short: list[np.ndarray]) -> np.ndarray:
     """log10 probability of the last byte of every key after the bytes before it.
 
-    `counts` are the keys' numbers in training texts; all keys of a tree (the same byte before
-    the last) must be given together. A context that training has not seen leaves the
-    decision to the longest one that it has.
+    `counts` are the keys' numbers in training texts; all keys of a branch must be given
+    together, and `short` is what `short_contexts` gives. A context that training has not
+    seen leaves the decision to the longest one that it has.
     """
     total = np.zeros(len(keys))
-    symbol = keys & np.uint64(0xFF)
-    before = keys >> _BYTE
     for bit in range(8):
-        decided = symbol >> np.uint64(8 - bit) | np.uint64(1 << bit)  # the byte's first bits, behind a one
-        value = (symbol >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
-        levels = []
-        for depth in range(DEPTH, 0, -1):
-            context = before & np.uint64((1 << (8 * depth)) - 1)
-            _, first, node = np.unique(context << _BYTE | decided, return_index=True, return_inverse=True)
-            ones = np.bincount(node, counts * value)
-            zeros = np.bincount(node, counts * ~value)
-            levels.append((node, first, zeros, ones, _log_kt(zeros, ones)))
-        node, _, zeros, ones, weighted = levels[0]
-        guess = (np.where(value, ones[node], zeros[node]) + 0.5) / (zeros + ones + 1)[node]
-        seen = (zeros + ones)[node] > 0
-        for (longer, first, *_), (node, _, zeros, ones, own) in zip(levels, levels[1:], strict=False):
-            below = np.bincount(node[first], weighted, minlength=len(own))
-            weighted = np.logaddexp(own, below) - np.log(2)
-            share = np.exp(np.minimum(0, own - np.logaddexp(own, below)))[node]
-            here = (np.where(value, ones[node], zeros[node]) + 0.5) / (zeros + ones + 1)[node]
-            guess = np.where(seen, share * here + (1 - share) * guess, here)
-            seen = (zeros + ones)[node] > 0
+        decided, value = _decide(keys, bit)
+        guess, seen, *_ = _weigh_branches(keys, counts, bit)
+        for level, node in zip(short, (_short_node(keys, decided), decided.astype(np.int64)), strict=True):
+            one, share, number = level[:, node]
+            here = np.where(value, one, 1 - one)
+            guess, seen = np.where(seen, share * here + (1 - share) * guess, here), number > 0
         total += np.log10(guess)
     return total
 
@@ -176,13 +220,45 @@ def block_needs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from done(block)
 
 
-def weigh_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, value): log10 probabilities of the byte keys of whole trees."""
+def _whole_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys and counts of a task, in parts of about MERGE_KEYS keys or one branch."""
     rows = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
     if rows:
         keys, counts = (np.concatenate(x) for x in zip(*rows, strict=True))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys), pa.array(context_log10(keys.view(np.uint64), counts.astype(float)))], ["key", "value"])
+        keys = keys.view(np.uint64)
+        branch = keys >> _BYTE & np.uint64((1 << (8 * BRANCH)) - 1)
+        order = np.argsort(branch, kind="stable")
+        ends = np.append(np.flatnonzero(np.diff(branch[order])) + 1, len(keys))
+        start = 0
+        for end, following in zip(ends, np.append(ends[1:], 0), strict=True):
+            if following == 0 or following - start > MERGE_KEYS:
+                part = order[start:end]
+                yield keys[part], counts[part].astype(float)
+                start = end
+
+
+def sum_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(node, zeros, ones, evidence): the `branch_sums` of a task's branches."""
+    sums = sum((branch_sums(*part) for part in _whole_branches(batches)), np.zeros((3, 1 << 16)))
+    met = np.flatnonzero(sums.any(axis=0))
+    yield pa.RecordBatch.from_arrays([pa.array(met), *map(pa.array, sums[:, met])], ["node", "zeros", "ones", "evidence"])
+
+
+def context_values(contexts: DataFrame) -> DataFrame:
+    """(key, value): the log10 probability of every byte key, given its number in training texts."""
+    branches = contexts.select("key", "n").repartition(F.shiftright("key", 8).bitwiseAND((1 << (8 * BRANCH)) - 1))
+    sums = np.zeros((3, 1 << 16))
+    totals = branches.mapInArrow(sum_branches, "node long, zeros double, ones double, evidence double").groupBy("node").agg(
+        *[F.sum(c) for c in ("zeros", "ones", "evidence")])
+    for node, *values in totals.collect():  # one row for each pair of a byte and a decision, at most
+        sums[:, node] = values
+    short = short_contexts(sums)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, counts in _whole_branches(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(context_log10(keys, counts, short))], ["key", "value"])
+
+    return branches.mapInArrow(weigh, "key long, value double")
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -191,7 +267,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     Tokens are words, parted by ASCII white space with A to Z in lower case, and one end.
     `base_score` is the log10 probability by single tokens with one added to every count;
     `score` is that of the text's bytes by the context trees, and bits_per_byte its code
-    length. Null texts are read as empty, which leaves their end. Repeated rows are learned
+    length. Null texts are read as empty, which leaves their end. An empty table gives no rows. Repeated rows are learned
     from and scored each; other columns are left out.
     """
     spark = docs.sparkSession
@@ -205,9 +281,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     words, contexts = counts.where("key < 0"), counts.where("key >= 0")
     known = words.agg(F.sum("n").alias("tokens"), F.count_if(F.col("n") > 0).alias("distinct")).first()
     tokens, distinct = known.tokens or 0, known.distinct or 0
-    trees = (contexts.repartition(F.shiftright("key", 8).bitwiseAND(255)).select("key", "n")
-             .mapInArrow(weigh_trees, "key long, value double"))
-    values = words.select("key", F.col("n").cast("double").alias("value")).unionByName(trees)
+    values = words.select("key", F.col("n").cast("double").alias("value")).unionByName(context_values(contexts))
     answers = needs.select("block", "key").join(values, "key").select("block", "key", "value")
 
     def score(texts: pa.Table, found: pa.Table) -> pa.Table:
