@@ -14,14 +14,16 @@ alone:
   the segment, the predecessor of a segment's first row from a window over segment
   summaries in fixed time buckets, with the last seconds of each bucket copied into the
   next so a predecessor within the repeat window is never cut off;
-* repeated pattern (count over the last 300 s per pattern key): counts per second, then
-  a range window over those counts in time buckets with the same overlap copies.
+* repeated pattern (another row of the pattern key in the last 300 s): counts per second, then
+  the second before it from a window over those counts in time buckets with the same overlap copies.
 
 All of these are exact; the bucket widths only decide how the work is split.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -217,10 +219,15 @@ def _bucket_with_overlap(df: DataFrame, width: int, overlap: int) -> DataFrame:
 
 
 def rapid_repeat(df: DataFrame, settings: C.RiskSettings = C.DEFAULT_RISK) -> DataFrame:
-    """Add `rapid_repeat_flag`: the row just before it in its batch, ordered by
-    (time, transaction_id), has the same amount and is at most `rapid_repeat_seconds`
-    earlier. A different amount in between breaks the repeat; the first of a pair is not
-    flagged."""
+    """Add `rapid_repeat_flag`: whether the row has a `rapid_gap`."""
+    return rapid_gap(df, settings).withColumn("rapid_repeat_flag", F.col("rapid_gap").isNotNull()).drop("rapid_gap")
+
+
+def rapid_gap(df: DataFrame, settings: C.RiskSettings = C.DEFAULT_RISK) -> DataFrame:
+    """Add `rapid_gap`: the seconds since the row just before it in its batch, ordered by
+    (time, transaction_id), if that has the same amount and is at most `rapid_repeat_seconds`
+    earlier; else null. A different amount in between breaks the repeat; the first of a pair
+    has no gap."""
     gap = settings.rapid_repeat_seconds
     seg = [*B, "time", "_p"]
     rows = df.withColumn("_p", F.substring("transaction_id", 5, settings.rapid_split_hex_digits))
@@ -240,20 +247,15 @@ def rapid_repeat(df: DataFrame, settings: C.RiskSettings = C.DEFAULT_RISK) -> Da
         .filter(~F.col("_copy"))
         .select(
             *seg,
-            F.coalesce(
-                F.col("_pt").isNotNull() & (F.col("time") - F.col("_pt") <= gap)
-                & (F.col("_pa") == F.col("_first_amount")),
-                F.lit(False),
-            ).alias("_first_flag"),
+            F.when((F.col("time") - F.col("_pt") <= gap) & (F.col("_pa") == F.col("_first_amount")),
+                   F.col("time") - F.col("_pt")).alias("_first_gap"),
         )
     )
-    flag = F.when(F.col("_rn") == 1, F.coalesce(F.col("_first_flag"), F.lit(False))).otherwise(
-        F.coalesce(F.col("_prev_amount") == F.col("amount"), F.lit(False))
-    )
+    since = F.when(F.col("_rn") == 1, F.col("_first_gap")).when(F.col("_prev_amount") == F.col("amount"), F.lit(0))
     return (
         rows.join(firsts, seg, "left")
-        .withColumn("rapid_repeat_flag", flag)
-        .drop("_p", "_prev_amount", "_rn", "_first_flag")
+        .withColumn("rapid_gap", since)
+        .drop("_p", "_prev_amount", "_rn", "_first_gap")
     )
 
 
@@ -261,15 +263,22 @@ def repeated_pattern_flags(df: DataFrame, settings: C.RiskSettings = C.DEFAULT_R
     """Per batch, pattern key and second: whether the batch holds more than one row with
     that key from `pattern_window_seconds` before up to that second (same-second rows flag
     each other)."""
+    return pattern_gaps(df, settings).select(
+        *B, "pattern_key", "time", F.col("pattern_gap").isNotNull().alias("repeated_anonymized_pattern_flag"))
+
+
+def pattern_gaps(df: DataFrame, settings: C.RiskSettings = C.DEFAULT_RISK) -> DataFrame:
+    """Per batch, pattern key and second: `pattern_gap`, the seconds since another row with that
+    key, 0 if one falls in the same second; null beyond `pattern_window_seconds`."""
     window = settings.pattern_window_seconds
     keys = [*B, "pattern_key", "time"]
     per_second = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
     tagged = _bucket_with_overlap(per_second, settings.pattern_bucket_seconds, window)
-    frame = Window.partitionBy(*B, "pattern_key", "_b").orderBy("time").rangeBetween(-window, 0)
+    since = F.col("time") - F.lag("time").over(Window.partitionBy(*B, "pattern_key", "_b").orderBy("time"))
     return (
-        tagged.withColumn("_cnt", F.sum("_c").over(frame))
+        tagged.withColumn("_since", F.when(F.col("_c") > 1, F.lit(0)).otherwise(since))
         .filter(~F.col("_copy"))
-        .select(*keys, (F.col("_cnt") > 1).alias("repeated_anonymized_pattern_flag"))
+        .select(*keys, F.when(F.col("_since") <= window, F.col("_since")).alias("pattern_gap"))
     )
 
 
@@ -312,6 +321,51 @@ def review_scores(df: DataFrame) -> DataFrame:
     )
 
 
+def repeat_window_study(silver: DataFrame, rapid_windows: tuple[int, ...] = (5, 10, 60, 300),
+                        pattern_windows: tuple[int, ...] = (60, 300, 3600)) -> DataFrame:
+    """What other windows of the two repeat rules would change, one row per pair of windows:
+    flagged rows, rows and past fraud by priority, and rows whose priority would differ from
+    the one in `silver`.
+
+    The seconds since a repeat are found once, for the widest windows. Rows are then counted by
+    everything that a score depends on, and only these few counts are scored for every pair."""
+    widest = replace(C.DEFAULT_RISK, rapid_repeat_seconds=max(rapid_windows), pattern_window_seconds=max(pattern_windows),
+                     rapid_bucket_seconds=max(C.DEFAULT_RISK.rapid_bucket_seconds, *rapid_windows),
+                     pattern_bucket_seconds=max(C.DEFAULT_RISK.pattern_bucket_seconds, *pattern_windows))
+    rows = pattern_key(silver).withColumnRenamed("review_priority", "published_priority").select(
+        *B, "transaction_id", "time", "amount", "pattern_key", "amount_bucket", "time_of_day", "time_band",
+        "amount_outlier_flag", "fraud_label", "published_priority")
+    rows = rapid_gap(rows, widest).join(pattern_gaps(rows, widest), [*B, "pattern_key", "time"])
+
+    def least_window(gap: str, windows: tuple[int, ...]) -> Column:
+        return F.coalesce(*[F.when(F.col(gap) <= w, F.lit(w)) for w in sorted(windows)])
+
+    counts = rows.groupBy(
+        least_window("rapid_gap", rapid_windows).alias("_rapid"), least_window("pattern_gap", pattern_windows).alias("_pattern"),
+        "amount_bucket", "time_of_day", "time_band", "amount_outlier_flag", "fraud_label", "published_priority",
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    pairs = F.array(*[F.struct(F.lit(a).alias("rapid_window_seconds"), F.lit(b).alias("pattern_window_seconds"))
+                      for a in rapid_windows for b in pattern_windows])
+    keys = ["rapid_window_seconds", "pattern_window_seconds"]
+    scored = review_scores(counts.select("*", F.inline(pairs)).withColumns({
+        "rapid_repeat_flag": F.coalesce(F.col("_rapid") <= F.col(keys[0]), F.lit(False)),
+        "repeated_anonymized_pattern_flag": F.coalesce(F.col("_pattern") <= F.col(keys[1]), F.lit(False)),
+    }))
+    high = F.col("review_priority") == "High"
+    figures = {
+        "rapid_repeat_count": F.col("rapid_repeat_flag"),
+        "repeated_pattern_count": F.col("repeated_anonymized_pattern_flag"),
+        "high_count": high,
+        "medium_count": F.col("review_priority") == "Medium",
+        "low_count": F.col("review_priority") == "Low",
+        "high_fraud_count": high & (F.col("fraud_label") == "Fraud"),
+        "changed_count": F.col("review_priority") != F.col("published_priority"),
+    }
+    found = scored.groupBy(*keys).agg(*[F.sum(F.when(c, F.col("_n")).otherwise(0)).alias(n) for n, c in figures.items()])
+    every = silver.sparkSession.range(1).select(F.inline(pairs))
+    return every.join(found, keys, "left").select(*keys, *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in figures])
+
+
 # ---------------------------------------------------------------- whole transform
 
 def score_standardized(valid: DataFrame, settings: C.RiskSettings = C.DEFAULT_RISK) -> DataFrame:
