@@ -70,8 +70,10 @@ STATUS_RUNNING = "RUNNING"
 STATUS_SUCCESS = "SUCCESS"
 STATUS_FAILED = "FAILED"
 STATUS_DUPLICATE = "DUPLICATE_CONTENT"
+STATUS_WITHDRAWN = "WITHDRAWN"
 # Order used to pick the current event when timestamps tie.
-STATUS_ORDER: tuple[str, ...] = (STATUS_RUNNING, STATUS_FAILED, STATUS_DUPLICATE, STATUS_SUCCESS)
+STATUS_ORDER: tuple[str, ...] = (STATUS_RUNNING, STATUS_FAILED, STATUS_DUPLICATE, STATUS_SUCCESS,
+                                 STATUS_WITHDRAWN)
 
 # Disposition of a listed landing object.
 OUTCOME_SEEN = "SEEN"

@@ -31,3 +31,11 @@ def unprocessed_batches(incoming: DataFrame, existing: DataFrame) -> DataFrame:
     the partitions of these batches."""
     keys = list(C.BATCH_KEY)
     return incoming.join(existing.select(*keys).distinct(), keys, "left_anti")
+
+
+def withdrawn_files(ledger: DataFrame) -> DataFrame:
+    """(source_s3_uri, batch_id, source_file) of every file whose loads have all been withdrawn."""
+    number = {s: F.count_if(F.col("status") == s).alias(s) for s in (C.STATUS_SUCCESS, C.STATUS_WITHDRAWN)}
+    counted = ledger.groupBy("source_s3_uri", "batch_id", F.col("source_file_name").alias("source_file")).agg(*number.values())
+    undone = (F.col(C.STATUS_WITHDRAWN) > 0) & (F.col(C.STATUS_WITHDRAWN) >= F.col(C.STATUS_SUCCESS))
+    return counted.filter(undone).select("source_s3_uri", "batch_id", "source_file")

@@ -215,6 +215,11 @@ def silver_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeat_window_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How other windows of the two repeat rules would change the analysts' workload."""
+    return silver_ops.repeat_window_study(_flow(spark, data_dir).silver)
+
+
 def silver_batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and score all new files; returns the SUCCESS events of the written batch ledger."""
     done = _run(spark, data_dir, "silver").silver_ledger().filter(F.col("status") == C.STATUS_SUCCESS)
@@ -446,6 +451,21 @@ def process_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _job(spark, data_dir, "warehouse").run()
 
 
+def withdraw_loaded_file(spark: SparkSession, data_dir: str,
+                         object_key: str = "landing/backfill/card_txn_backfill_2026q3.csv") -> DataFrame:
+    """Run the intake into a fresh warehouse, take one file back out, and run it again; one row
+    per table with what it held before, after the withdrawal and after the second run."""
+    job = _job(spark, data_dir, "warehouse")
+    job.run()
+    counts = [job.table_counts()]
+    job.withdraw(object_key)
+    counts.append(job.table_counts())
+    IntakeJob(spark, job.inputs, job.warehouse).run()
+    counts.append(job.table_counts())
+    return spark.createDataFrame([(name, *[c[name] for c in counts]) for name in counts[0]],
+                                 "table_name string, before_count bigint, after_count bigint, reloaded_count bigint")
+
+
 def run_weekly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the intake once for every week of arrivals into one fresh warehouse; one row per run."""
     return run_weeks(spark, _inputs(spark, data_dir), Warehouse(new_run_dir(spark, "weekly-warehouse")))

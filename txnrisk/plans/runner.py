@@ -26,7 +26,7 @@ from txnrisk.operators import gold as gold_ops
 from txnrisk.operators import landing
 from txnrisk.operators import quality
 from txnrisk.operators import silver as silver_ops
-from txnrisk.operators.joins import committed_batches, unprocessed_batches
+from txnrisk.operators.joins import committed_batches, unprocessed_batches, withdrawn_files
 from txnrisk.session import configure
 from txnrisk.sinks import tables as T
 from txnrisk.sinks.staging import stage
@@ -56,20 +56,49 @@ class IntakeJob:
 
     def file_ledger(self) -> DataFrame:
         """Earlier runs' events plus this warehouse's."""
-        own = T.read_or_empty(self.spark, self.warehouse.file_ledger, T.FILE_LEDGER_SCHEMA)
-        return self.inputs.ledger.select(*T.FILE_LEDGER_SCHEMA.names).unionByName(own)
+        return self.inputs.ledger.select(*T.FILE_LEDGER_SCHEMA.names).unionByName(self.own_file_ledger())
 
     def seen(self) -> DataFrame:
         own = T.read_or_empty(self.spark, self.warehouse.seen, T.SEEN_SCHEMA)
+        gone = self.withdrawals()
+        if not gone.isEmpty():
+            again = landing.listed_objects(self.inputs.files, self.landing_settings).join(gone, ["source_s3_uri", "batch_id"], "left_semi")
+            own = own.join(again.select("run_key"), "run_key", "left_anti")
         return self.inputs.seen.select("run_key", "recorded_at").unionByName(own)
 
     def known_contents(self) -> DataFrame:
         """Contents of the files that earlier runs into this warehouse decided on."""
         return T.read_or_empty(self.spark, self.warehouse.contents, T.CONTENTS_SCHEMA)
 
-    def own_file_ledger(self) -> DataFrame:
+    def file_events(self) -> DataFrame:
+        """All events of this warehouse's file ledger."""
         return T.read_or_empty(self.spark, self.warehouse.file_ledger, T.FILE_LEDGER_SCHEMA)
 
+    def own_file_ledger(self) -> DataFrame:
+        """This warehouse's events without those of withdrawn files, which count as never loaded."""
+        events, gone = self.file_events(), self.withdrawals()
+        return events if gone.isEmpty() else events.join(gone, ["source_s3_uri", "batch_id"], "left_anti")
+
+    def withdrawals(self) -> DataFrame:
+        """(source_s3_uri, batch_id, source_file) of files that were withdrawn and not loaded again."""
+        return withdrawn_files(self.file_events())
+
+    def published(self) -> DataFrame:
+        return T.read_or_empty(self.spark, self.warehouse.published, T.PUBLISHED_SCHEMA).filter(F.col("row_count") > 0)
+
+    def layer(self, name: str) -> DataFrame:
+        """Rows of a written layer (bronze, silver, quarantine or raw) without withdrawn batches.
+        Their rows stay in the files until the file is loaded again, which replaces them."""
+        if name == "bronze":
+            gone = self.withdrawals().select(*B)
+        elif name == "raw":
+            gone = T.read_or_empty(self.spark, self.warehouse.published, T.PUBLISHED_SCHEMA).filter(F.col("row_count") == 0).select(*B)
+        else:
+            gone = self.silver_ledger().filter(F.col("status") == C.STATUS_WITHDRAWN).select(
+                "batch_id", F.col("source_file_name").alias("source_file"))
+        rows = self.spark.read.parquet(getattr(self.warehouse, name))
+        return rows if gone.isEmpty() else rows.join(gone, B, "left_anti")
+
     def silver_ledger(self) -> DataFrame:
         return T.read_or_empty(self.spark, self.warehouse.silver_ledger, T.SILVER_LEDGER_SCHEMA)
 
@@ -204,8 +233,7 @@ class IntakeJob:
         wh = self.warehouse
         scored = self.silver_ledger().filter(F.col("status") == C.STATUS_SUCCESS).groupBy(
             "batch_id", F.col("source_file_name").alias("source_file")).agg(F.max("silver_row_count").alias("expected"))
-        published = T.read_or_empty(self.spark, wh.published, T.PUBLISHED_SCHEMA)
-        before = stage(self.spark, published.select(*B, "row_count"), "published")
+        before = stage(self.spark, self.published().select(*B, "row_count"), "published")
         pending = stage(self.spark, scored.join(before.select(*B), B, "left_anti"), "publish-pending")
         results = before.withColumn("action", F.lit("SKIPPED"))
         if not pending.isEmpty():
@@ -237,11 +265,16 @@ class IntakeJob:
         wh = self.warehouse
         if newest is None or not T.exists(self.spark, wh.raw):
             return None
-        raw = self.spark.read.parquet(wh.raw)
+        raw = self.layer("raw")
         profile = quality.published_batch_profile(
             raw.filter((F.col("batch_id") == newest[0]) & (F.col("source_file") == newest[1])))
         if not profile.limit(1).collect():
             return None
+        self.rebuild_gold()
+        return self.gold_counts()
+
+    def rebuild_gold(self) -> None:
+        wh, raw = self.warehouse, self.layer("raw")
         daily = gold_ops.fraud_daily_summary(raw)
         buckets = gold_ops.amount_bucket_summary(raw)
         risk = gold_ops.risk_time_dashboard(raw)
@@ -250,11 +283,9 @@ class IntakeJob:
         T.overwrite_table(risk, wh.gold(C.GOLD_RISK_TIME))
         T.overwrite_table(self._published_totals(), wh.gold_refresh)
         self.register_views()
-        return self.gold_counts()
 
     def _published_totals(self) -> DataFrame:
-        published = T.read_or_empty(self.spark, self.warehouse.published, T.PUBLISHED_SCHEMA)
-        return published.agg(F.count(F.lit(1)).alias("batch_count"), F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"))
+        return self.published().agg(F.count(F.lit(1)).alias("batch_count"), F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"))
 
     def gold_is_current(self) -> bool:
         """Whether the last refresh included all of RAW; a run may have stopped before it."""
@@ -272,7 +303,7 @@ class IntakeJob:
     def register_views(self) -> None:
         """Temporary views over the warehouse for ad hoc SQL."""
         wh = self.warehouse
-        raw = self.spark.read.parquet(wh.raw)
+        raw = self.layer("raw")
         raw.createOrReplaceTempView("raw_transactions")
         gold_ops.analyst_review_queue(raw).createOrReplaceTempView("analyst_review_queue")
         for name in (C.GOLD_DAILY, C.GOLD_BUCKETS, C.GOLD_RISK_TIME):
@@ -280,12 +311,51 @@ class IntakeJob:
 
     def gold_counts(self) -> DataFrame:
         wh = self.warehouse
-        raw = self.spark.read.parquet(wh.raw)
+        raw = self.layer("raw")
         return gold_ops.gold_object_counts(
             raw, self.spark.read.parquet(wh.gold(C.GOLD_DAILY)), self.spark.read.parquet(wh.gold(C.GOLD_BUCKETS)),
             self.spark.read.parquet(wh.gold(C.GOLD_RISK_TIME)), gold_ops.analyst_review_queue(raw),
         )
 
+    # ------------------------------------------------------------ withdrawal
+
+    def withdraw(self, object_key: str) -> None:
+        """Take a loaded file out of every layer and refresh Gold, so that it counts as never loaded.
+
+        The ledger keeps the file's earlier events and gets one for the withdrawal, which comes
+        first: a withdrawal that stopped on the way is completed by calling this again. A file
+        that this warehouse has not loaded changes nothing."""
+        wh, clock = self.warehouse, F.lit(self.landing_settings.run_clock).cast("timestamp")
+        uri = X.object_uri(F.lit(object_key), self.landing_settings)
+        loads = stage(self.spark, self.file_events().filter((F.col("source_s3_uri") == uri) & (F.col("status") == C.STATUS_SUCCESS)), "withdrawn")
+        if loads.isEmpty():
+            return
+        # One event for each batch and load: a repeated withdrawal replaces its own.
+        latest = loads.groupBy("batch_id", "source_file_name").agg(
+            F.count(F.lit(1)).alias("_n"), F.max_by(F.struct(*loads.columns), F.struct("completed_ts", "pipeline_run_id")).alias("_load"))
+        events = latest.select("_n", "_load.*").withColumns({"status": F.lit(C.STATUS_WITHDRAWN), "started_ts": clock, "completed_ts": clock})
+        part = F.concat_ws("-", F.lit("withdrawal"), "batch_id", "source_file_name", "_n")
+        T.write_events(events.withColumn("_part", part).drop("_n"), wh.file_ledger, F.col("_part"), "1_withdrawn")
+        gone = latest.select("batch_id", "source_file_name")
+        scored = self.silver_ledger().filter(F.col("status") == C.STATUS_SUCCESS).join(gone, ["batch_id", "source_file_name"], "left_semi")
+        scored = stage(self.spark, scored.withColumn("status", F.lit(C.STATUS_WITHDRAWN)), "withdrawn-silver")
+        T.write_events(scored, wh.silver_ledger, F.concat_ws("-", "batch_id", "source_file_name"), "2_final")
+        copied = self.published().join(gone.withColumnRenamed("source_file_name", "source_file"), B, "left_semi")
+        copied = stage(self.spark, copied.withColumn("row_count", F.lit(0).cast("bigint")), "withdrawn-raw")
+        T.write_events(copied, wh.published, F.concat_ws("-", *B), "published")
+        if T.exists(self.spark, wh.raw) and not self.gold_is_current():
+            self.rebuild_gold()
+
+    def table_counts(self) -> dict[str, int]:
+        """Rows of every layer and of the review queue, and the transactions that each summary counts."""
+        counts = {n.upper(): self.layer(n).count() if T.exists(self.spark, getattr(self.warehouse, n)) else 0
+                  for n in ("bronze", "silver", "quarantine", "raw")}
+        for name in (C.GOLD_DAILY, C.GOLD_BUCKETS, C.GOLD_RISK_TIME):
+            path = self.warehouse.gold(name)
+            counts[name] = (self.spark.read.parquet(path).agg(F.sum("transaction_count")).first()[0] or 0) if T.exists(self.spark, path) else 0
+        queue = counts["RAW"] and gold_ops.analyst_review_queue(self.layer("raw")).count()
+        return counts | {"ANALYST_REVIEW_QUEUE": queue}
+
     # ------------------------------------------------------------ whole run
 
     def run(self, decisions: DataFrame | None = None) -> DataFrame:
@@ -345,7 +415,7 @@ def run_weeks(spark: SparkSession, inputs: LandingInputs, warehouse: T.Warehouse
         done = job.run().agg(*counts, *rows).first()
         held, daily = 0, (0, 0)
         if T.exists(spark, warehouse.raw):
-            held = spark.read.parquet(warehouse.raw).count()
+            held = job.layer("raw").count()
             daily = spark.read.parquet(warehouse.gold(C.GOLD_DAILY)).agg(
                 F.count(F.lit(1)), F.coalesce(F.sum("transaction_count"), F.lit(0))).first()
         figures.append((week, *done, held, *daily))

@@ -73,7 +73,7 @@ CONTENTS_SCHEMA = T.StructType([
     T.StructField("content_fp2", T.DecimalType(30, 0)),
 ])
 
-# Batches copied to RAW and checked, with their number of rows.
+# Batches copied to RAW and checked, with their number of rows; 0 once withdrawn.
 PUBLISHED_SCHEMA = T.StructType([
     T.StructField("batch_id", T.StringType()),
     T.StructField("source_file", T.StringType()),
