@@ -113,6 +113,14 @@ def test_near_duplicate_classes_equal_all_pairs(spark, data_dir, table):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected
 
 
+def test_shared_keys_cross_the_network_once(spark):
+    rows = [(1, [5, 6]), (2, [6, 7]), (3, [7, 8]), (4, None), (None, [8])]
+    shared = near_duplicates.shared_keys(spark.createDataFrame(rows, "doc_id long, keys array<long>"))
+    assert sorted(map(tuple, shared.collect())) == [(6, 1), (6, 2), (7, 2), (7, 3)]
+    plan = shared._jdf.queryExecution().sparkPlan().toString(), shared._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan[0] and plan[1].split("== Initial Plan ==")[0].count("Exchange hashpartitioning") == 1
+
+
 def test_a_row_without_id_keeps_no_link_from_its_copies(spark):
     text = " ".join(f"word{i}" for i in range(40))
     rows = [(None, text), (1, text), (2, text + " more")]

@@ -23,7 +23,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.llm.common import id_and_text, read_table, small_batches
@@ -161,6 +161,15 @@ def document_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return id_and_text(docs).mapInArrow(describe, "doc_id long, n_shingles long, set_id long, keys array<long>, common array<int>")
 
 
+def shared_keys(sets: DataFrame) -> DataFrame:
+    """(key, doc_id) of every key that several documents have. All keys cross the network once:
+    their documents are compared where the key's rows lie together."""
+    keyed = sets.where("keys is not null and doc_id is not null").select(F.explode("keys").alias("key"), "doc_id")
+    key = Window.partitionBy("key")
+    met = keyed.select("key", "doc_id", F.min("doc_id").over(key).alias("a"), F.max("doc_id").over(key).alias("z"))
+    return met.where("a <> z").select("key", "doc_id")
+
+
 def block_links(docs: DataFrame, chosen: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) between the sets of each block. `chosen` has doc_id, set_id, block and the
     number of cuts of the block: one document for each set."""
@@ -212,9 +221,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     sets = document_sets(docs, words, percent)
     # Keys are made again for their shuffle: they take more room than the texts.
     described = stage(spark, sets.drop("keys"), "ngram-sets")
-    keyed = sets.where("keys is not null and doc_id is not null").select(F.explode("keys").alias("key"), "doc_id")
-    met = keyed.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z")).where("a <> z").select("key")
-    shared = stage(spark, keyed.join(met, "key"), "shared-keys")
+    shared = stage(spark, shared_keys(sets), "shared-keys")
     # A document with a similar one shares several keys at least. Those that only have a
     # passage in common with others mostly share fewer, and are let go.
     parity = F.col("key").bitwiseAND(1).cast("int").alias("parity")
