@@ -2,10 +2,14 @@
 
 import os
 
+from helpers import bronze_rows
 from pyspark.sql import functions as F
 
 from txnrisk.plans import queries as Q
 from txnrisk.plans.flow import IntakeFlow
+from txnrisk.plans.runner import IntakeJob
+from txnrisk.session import new_run_dir
+from txnrisk.sinks import tables as T
 from txnrisk.sinks.tables import Warehouse
 from txnrisk.sources.tables import LandingInputs
 
@@ -45,3 +49,33 @@ def test_nothing_to_load(spark, data_dir, monkeypatch):
     monkeypatch.setattr(Q, "_inputs", lambda *_: none)
     assert Q.transform_bronze_to_silver(spark, "").isEmpty()
     assert "transaction_count" in Q.fraud_daily_summary(spark, "").columns
+
+
+def load(spark, wh, names, run):
+    """Bronze rows and ledger events of files made up for the test, then Silver and RAW."""
+    rows = [{"amount": 5.0 + i, "time": 1.0, "source_file": n} for n in names for i in range(2)]
+    T.overwrite_batches(bronze_rows(spark, rows), wh.bronze)
+    events = [{"source_file_name": n, "source_s3_uri": f"s3://example-card-landing/landing/{n}", "batch_id": "s3_aaaaaaaaaaaa",
+               "status": "SUCCESS"} for n in names]
+    T.write_events(spark.createDataFrame(events, T.FILE_LEDGER_SCHEMA), wh.file_ledger, run, "2_final")
+    job = IntakeJob(spark, None, wh)
+    job.build_silver()
+    job.publish()
+    return job
+
+
+def test_events_of_many_files_share_a_partition(spark):
+    wh = Warehouse(new_run_dir(spark, "test-events"))
+    load(spark, wh, ["a.csv", "b.csv", "c.csv"], "run-1")
+    for ledger, n in ((wh.silver_ledger, 6), (wh.published, 3)):
+        events = spark.read.parquet(ledger)
+        assert (events.count(), events.select("run_part").distinct().count()) == (n, 1)
+
+
+def test_the_only_file_is_withdrawn_and_loaded_again(spark):
+    wh = Warehouse(new_run_dir(spark, "test-only-file"))
+    job = load(spark, wh, ["a.csv"], "run-1")
+    job.withdraw("landing/a.csv")
+    assert [job.layer(n).count() for n in ("bronze", "silver", "raw")] == [0, 0, 0]
+    job = load(spark, wh, ["a.csv"], "run-2")
+    assert [job.layer(n).count() for n in ("bronze", "silver", "raw")] == [2, 2, 2]
