@@ -79,3 +79,11 @@ def test_the_only_file_is_withdrawn_and_loaded_again(spark):
     assert [job.layer(n).count() for n in ("bronze", "silver", "raw")] == [0, 0, 0]
     job = load(spark, wh, ["a.csv"], "run-2")
     assert [job.layer(n).count() for n in ("bronze", "silver", "raw")] == [2, 2, 2]
+
+
+def test_files_of_small_batches_are_written_by_several_tasks(spark):
+    path, n = Warehouse(new_run_dir(spark, "test-small")).quarantine, 2 * T.FILES_PER_TASK
+    T.overwrite_batches(bronze_rows(spark, [{"source_file": f"{i}.csv"} for i in range(n)]), path, small_batches=n)
+    written = spark.read.parquet(path)
+    assert written.count() == n == len(written.inputFiles())
+    assert len({os.path.basename(f).split("-")[1] for f in written.inputFiles()}) == 2
