@@ -54,13 +54,22 @@ class PieceCache(dict):
 
     When `limit` entries are reached, they become the older generation, from which pieces
     still in use return; the generation before is let go. A lookup is a plain dict access.
+
+    A worker process is kept from one operator's tasks to the next one's. So that its memory
+    does not add up over them, a cache that takes in a new piece empties the one filled before it.
     """
 
+    filled: PieceCache | None = None
+
     def __init__(self, compute: Callable[[str], Any], limit: int):
         super().__init__()
         self.compute, self.limit, self.older = compute, limit, {}
 
     def __missing__(self, piece: str) -> Any:
+        if PieceCache.filled is not self:
+            if PieceCache.filled is not None:
+                PieceCache.filled.release()
+            PieceCache.filled = self
         value = self.older.get(piece)
         if value is None:
             value = self.compute(piece)
@@ -70,6 +79,11 @@ class PieceCache(dict):
         self[piece] = value
         return value
 
+    def release(self) -> None:
+        """Let go of all results; they are computed again when needed."""
+        self.clear()
+        self.older = {}
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, training: Column, per_class: int) -> DataFrame:
     """(text, label) of up to `per_class` labelled documents of each class, to fit a classifier on.
