@@ -172,3 +172,18 @@ def test_quarantine_summary_counts_reasons(spark):
     out = {r.validation_reason: r.record_count for r in
            quarantine_summary(S.flagged_records(bronze_rows(spark, rows))).collect()}
     assert out == {"NEGATIVE_AMOUNT": 2, "INVALID_CLASS_VALUE": 1}
+
+
+def test_hashes_are_shuffled_as_bytes(spark):
+    """As hex text they would be twice as long, in every exchange of the scoring."""
+    def shuffled(node):
+        below = [node.children().apply(i) for i in range(node.children().size())]
+        own = [node.output().apply(i) for i in range(node.output().size())] if node.nodeName() == "Exchange" else []
+        return [(a.name(), a.dataType().simpleString()) for a in own] + [c for child in below for c in shuffled(child)]
+
+    silver = S.silver_transactions(bronze_rows(spark, [{"amount": 5.0, "time": 1.0, "class": 0}]))
+    columns = shuffled(silver._jdf.queryExecution().executedPlan().initialPlan())
+    hashes = {kind for name, kind in columns if name in ("record_hash", "transaction_id", "pattern_key")}
+    assert hashes == {"binary"}
+    row = silver.first()
+    assert row.transaction_id == "txn_" + row.record_hash and len(row.record_hash) == 64
