@@ -1,4 +1,4 @@
-"""A layer has as many files as batches, so that listing them again and again takes long."""
+"""Listing the files of a layer again and again takes long."""
 
 import os
 

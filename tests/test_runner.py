@@ -2,7 +2,6 @@
 Gold adds up, and a second run writes nothing."""
 
 import os
-import re
 from dataclasses import replace
 
 from pyspark.sql import functions as F
@@ -120,7 +119,7 @@ def test_weekly_runs_and_a_copy_in_a_later_week(spark, data_dir):
     assert sum(w.bronze_rows + w.silver_rows + w.duplicate_files for w in again) == 0
     plan = T.read_batches(spark, wh.bronze, spark.createDataFrame([("other", "f")], "batch_id string, source_file string"))
     assert plan.count() == 0
-    assert re.search(r"PartitionFilters: \[[^]]*concat_ws", plan._jdf.queryExecution().toString())
+    assert plan.inputFiles() == [] != spark.read.parquet(wh.bronze).inputFiles()
 
 
 def test_empty_batch_stops_the_load(spark):

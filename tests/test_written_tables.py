@@ -34,8 +34,8 @@ def test_reports_read_what_the_job_wrote(spark, data_dir, monkeypatch):
     quarantine = Q.quarantine_invalid_rows(spark, d)
     wh = runs[-1]
     assert set(quarantine.inputFiles()) == set(spark.read.parquet(wh.quarantine).inputFiles())
-    assert same(spark.read.parquet(wh.silver), flow.silver)
-    assert same(spark.read.parquet(wh.bronze), flow.bronze)
+    assert same(spark.read.parquet(wh.silver).drop(T.BATCH_GROUP), flow.silver)
+    assert same(spark.read.parquet(wh.bronze).drop(T.BATCH_GROUP), flow.bronze)
     batches = flow.silver.select("batch_id", "source_file").distinct().count()
     for ledger in (wh.file_ledger, wh.silver_ledger):
         events = spark.read.parquet(ledger).where(F.col("status").isin("RUNNING", "SUCCESS")).groupBy("status").count().collect()
@@ -82,8 +82,21 @@ def test_the_only_file_is_withdrawn_and_loaded_again(spark):
 
 
 def test_files_of_small_batches_are_written_by_several_tasks(spark):
-    path, n = Warehouse(new_run_dir(spark, "test-small")).quarantine, 2 * T.FILES_PER_TASK
-    T.overwrite_batches(bronze_rows(spark, [{"source_file": f"{i}.csv"} for i in range(n)]), path, small_batches=n)
+    path, n = Warehouse(new_run_dir(spark, "test-small")).quarantine, 64
+    T.overwrite_batches(bronze_rows(spark, [{"source_file": f"{i}.csv"} for i in range(n)]).repartition(2), path)
     written = spark.read.parquet(path)
-    assert written.count() == n == len(written.inputFiles())
+    assert written.count() == n and len(written.inputFiles()) == 2
     assert len({os.path.basename(f).split("-")[1] for f in written.inputFiles()}) == 2
+
+
+def test_batches_written_again_in_other_groups_are_replaced(spark):
+    path = Warehouse(new_run_dir(spark, "test-groups")).bronze
+
+    def held():
+        return sorted((r.source_file, r.amount) for r in T.read_layer(spark, path).collect())
+
+    for amount, names in ((1.0, "ab"), (2.0, "bc"), (3.0, "ab"), (4.0, "ab")):
+        T.overwrite_batches(bronze_rows(spark, [{"source_file": n, "amount": amount} for n in names]), path)
+    assert held() == [("a", 4.0), ("b", 4.0), ("c", 2.0)]
+    wanted = spark.createDataFrame([("s3_aaaaaaaaaaaa", "c")], "batch_id string, source_file string")
+    assert [r.amount for r in T.read_batches(spark, path, wanted).collect()] == [2.0]

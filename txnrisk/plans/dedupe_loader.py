@@ -60,7 +60,7 @@ def run_dedupe_load(spark, inputs: LandingInputs, warehouse, run_id: str,
     the ledger's current row per file name.
 
     Earlier runs' events (the input ledger plus this warehouse's) decide refusals, so a
-    rerun loads nothing. Bronze partitions are replaced per batch; events are partitioned
+    rerun loads nothing. Bronze batches are replaced whole; events are partitioned
     by run id and step, so replaying the run replaces its own events."""
     from txnrisk.operators.ledger import current_file_status
     from txnrisk.session import configure
@@ -98,13 +98,9 @@ def run_dedupe_load(spark, inputs: LandingInputs, warehouse, run_id: str,
 
     T.write_events(events(loaded, C.STATUS_RUNNING, True), warehouse.file_ledger, run_id, "1_running")
     deduped = bronze_ops.drop_exact_duplicates(rows).select(*bronze_ops.BRONZE_COLUMNS)
-    T.overwrite_partitions(deduped, warehouse.bronze, C.BATCH_KEY)
-    written = (
-        spark.read.parquet(warehouse.bronze)
-        .join(loaded.select("batch_id", F.col("source_file_name").alias("source_file")), list(C.BATCH_KEY),
-              "left_semi")
-        .groupBy(*C.BATCH_KEY).agg(F.count(F.lit(1)).alias("bronze_row_count"))
-    )
+    keys = loaded.select("batch_id", F.col("source_file_name").alias("source_file"))
+    T.overwrite_batches(deduped, warehouse.bronze, keys)
+    written = T.read_batches(spark, warehouse.bronze, keys).groupBy(*C.BATCH_KEY).agg(F.count(F.lit(1)).alias("bronze_row_count"))
     success = events(loaded.withColumnRenamed("source_file_name", "source_file").join(
         written, list(C.BATCH_KEY), "left").withColumnRenamed("source_file", "source_file_name"),
         C.STATUS_SUCCESS, True)
