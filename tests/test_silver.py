@@ -187,3 +187,13 @@ def test_hashes_are_shuffled_as_bytes(spark):
     assert hashes == {"binary"}
     row = silver.first()
     assert row.transaction_id == "txn_" + row.record_hash and len(row.record_hash) == 64
+
+
+def test_batch_ledger_from_written_records(spark):
+    """Rows made up for the test: a repeated one, an invalid one and a second file."""
+    rows = [{"amount": 1.0, "time": 1.0, "feature_seed": 1}] * 2 + [{"amount": -1.0, "time": 1.0}, {"amount": 2.0, "time": 1.0, "source_file": "g.csv"}]
+    bronze = bronze_rows(spark, rows)
+    ledger = S.silver_batch_ledger(bronze, S.flagged_records(bronze))
+    assert sorted(ledger.collect()) == sorted(S.silver_batch_ledger(bronze).collect())
+    counts = {r.source_file: (r.bronze_row_count, r.duplicate_rows_removed, r.invalid_rows_removed, r.silver_row_count) for r in ledger.collect()}
+    assert counts == {"f.csv": (3, 1, 1, 1), "g.csv": (1, 0, 0, 1)}
