@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txnrisk import config as C
+from txnrisk.functions import expressions as X
 from txnrisk.operators import gold, quality
 from txnrisk.operators import queue as q
 from txnrisk.operators import silver as S
@@ -166,3 +167,12 @@ def test_quarantine_holds_each_invalid_record_once(spark):
     got = S.quarantine_invalid_rows(S.flagged_records(bronze_rows(spark, rows)))
     assert sorted((r.time, r.amount, r.validation_reason) for r in got.collect()) == [
         (2.0, -1.0, C.REASON_NEGATIVE_AMOUNT), (3.0, 2.0, C.REASON_INVALID_CLASS)]
+
+
+def test_packed_ids_are_shorter_and_come_back(spark):
+    """Ids made up for the test: two of the usual form, the others not."""
+    ids = ["txn_" + "0a" * 32, "txn_" + "ff" * 32, "txn_" + "0A" * 32, "a1", "", "é", "txn_" + "0a" * 32 + "\n", None]
+    packed = X.packed_id(F.col("id"))
+    rows = spark.createDataFrame([(i,) for i in ids], "id string").select("id", X.unpacked_id(packed).alias("back"), packed.alias("packed")).collect()
+    assert [r.back for r in rows] == ids and len({r.packed for r in rows}) == len(ids)
+    assert [len(r.packed) for r in rows[:2]] == [32, 32]

@@ -482,8 +482,10 @@ def largest_transactions(queue: DataFrame, n: int = 20) -> DataFrame:
 def queue_rows_for_batch(queue: DataFrame, raw: DataFrame) -> DataFrame:
     """Queue rows joined back to the batches holding their id; a record kept in k batches
     gives k queue rows, each matching all k batches."""
-    ids = raw.select(*C.BATCH_KEY, F.col("transaction_id").alias("review_transaction_id"))
-    return ids.join(queue, "review_transaction_id").select(*C.BATCH_KEY, *queue.columns)
+    ids = raw.select(*C.BATCH_KEY, X.packed_id(F.col("transaction_id")).alias("_id"))
+    packed = queue.withColumn("_id", X.packed_id(F.col("review_transaction_id"))).drop("review_transaction_id")
+    rows = ids.join(packed, "_id").withColumn("review_transaction_id", X.unpacked_id(F.col("_id")))
+    return rows.select(*C.BATCH_KEY, *queue.columns)
 
 
 def top_batch_review_queue(by_batch: DataFrame, n: int = 100) -> DataFrame:
