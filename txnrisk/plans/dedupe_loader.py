@@ -65,6 +65,7 @@ def run_dedupe_load(spark, inputs: LandingInputs, warehouse, run_id: str,
     from txnrisk.operators.ledger import current_file_status
     from txnrisk.session import configure
     from txnrisk.sinks import tables as T
+    from txnrisk.sinks.staging import stage
 
     configure(spark)
     own = T.read_or_empty(spark, warehouse.file_ledger, T.FILE_LEDGER_SCHEMA)
@@ -98,7 +99,7 @@ def run_dedupe_load(spark, inputs: LandingInputs, warehouse, run_id: str,
 
     T.write_events(events(loaded, C.STATUS_RUNNING, True), warehouse.file_ledger, run_id, "1_running")
     deduped = bronze_ops.drop_exact_duplicates(rows).select(*bronze_ops.BRONZE_COLUMNS)
-    keys = loaded.select("batch_id", F.col("source_file_name").alias("source_file"))
+    keys = stage(spark, loaded.select("batch_id", F.col("source_file_name").alias("source_file")), "loaded")
     T.overwrite_batches(deduped, warehouse.bronze, keys)
     written = T.read_batches(spark, warehouse.bronze, keys).groupBy(*C.BATCH_KEY).agg(F.count(F.lit(1)).alias("bronze_row_count"))
     success = events(loaded.withColumnRenamed("source_file_name", "source_file").join(
